@@ -51,6 +51,44 @@ def top_fraction_mean(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+TALLEST_COUNT = 30
+SHORT_STAND_HEIGHT = 10.0
+
+
+def tallest_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Trees kept for tree-list export: per hex the 30 tallest, or every tree
+    where the stand is short (top height at most 10 m) or sparse (fewer than 30
+    trees with volume, or a modelled density below 30 stems per hex).
+
+    The modelled density is the sum of the two live groups' calibrated density
+    predictions; a hex a rule keeps but that has no tree gives one row without
+    a tree.  A hex covers 400 m², so its trees are few and one window partition
+    per hex stays small.
+    """
+    from sylvan.plans.scoring import hex_predictions
+
+    trees = load_trees(spark, root)
+    expanded = ops.expand_trees(trees)
+    scored, _ = hex_predictions(spark, root)
+    density = scored.select(
+        "HEXID",
+        (F.coalesce("PRED_CON_SPH_GT_5m", F.lit(0.0)) + F.coalesce("PRED_DEC_SPH_GT_5m", F.lit(0.0))).alias(
+            "ADJ_TOTAL_SPH"
+        ),
+    )
+    summary = (
+        ops.top_height(trees, by_group=False).select("HEXID", "TOP_HEIGHT")
+        .join(ops.stem_counts(expanded).select("HEXID", "TOTAL_TREES"), "HEXID", "left")
+        .join(density, "HEXID", "left")
+    )
+    kept = ops.tallest_trees(
+        trees.select("tree_id", "HEXID", "GRID", "species", "HEIGHT", "DBH"), summary,
+        TALLEST_COUNT, SHORT_STAND_HEIGHT,
+    )
+    return kept.select("HEXID", "tree_id", "GRID", "species", "HEIGHT", "DBH", "ORDER", "TOP_HEIGHT",
+                       "TOTAL_TREES", "ADJ_TOTAL_SPH")
+
+
 def hex_height_stats(spark: SparkSession, root: str) -> DataFrame:
     return ops.height_stats(load_trees(spark, root))
 
