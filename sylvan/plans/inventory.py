@@ -245,3 +245,24 @@ def refresh_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stand_lorey_height(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_tables(spark, root)["stand"]
+
+
+def _dead_component_sql() -> str:
+    from sylvan.plans.trees import _percentages_ctes
+
+    return _percentages_ctes() + """
+, live AS (
+  SELECT HEXID, round_even(BPH_con, 3) + round_even(BPH_dec, 3) AS BA,
+    round_even(SPH_con, 0) + round_even(SPH_dec, 0) AS SPH,
+    round_even(GVPH_con, 3) + round_even(GVPH_dec, 3) AS VOL, BPHD, SPHD, GVPHD
+  FROM hex_metrics
+), j AS (SELECT live.*, dp_pct + sn_pct AS d FROM pct JOIN live USING (HEXID))
+SELECT HEXID,
+  CASE WHEN d > 50 THEN BPHD WHEN d > 0 THEN BA / (100 - d) * d ELSE 0 END AS DEAD_BA,
+  CASE WHEN d > 50 THEN SPHD WHEN d > 0 THEN SPH / (100 - d) * d ELSE 0 END AS DEAD_SPH,
+  CASE WHEN d > 50 THEN GVPHD WHEN d > 0 THEN VOL / (100 - d) * d ELSE 0 END AS DEAD_VOL
+FROM j
+"""
+
+
+DEAD_COMPONENT_SQL = _dead_component_sql()

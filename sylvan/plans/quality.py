@@ -152,3 +152,90 @@ def tile_qc_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements of what the jobs above return.
+_FIELDS = ("GVPH_con", "GVPH_dec", "MVPH_con", "MVPH_dec", "BPH_con", "BPH_dec",
+           "SPH_con", "SPH_dec", "nTrees", "P95_HT", "CC_2M")
+_LONG_FIELDS = " UNION ALL ".join(
+    f"SELECT HEXID, GRID, '{f}' AS field, CAST({f} AS DOUBLE) AS v FROM hex_metrics "
+    f"WHERE {f} IS NOT NULL AND NOT isnan(CAST({f} AS DOUBLE))"
+    for f in _FIELDS
+)
+
+CHECK_HEX_KEYS_SQL = """
+SELECT 'hex_cells' AS table_name, HEXID, count(*) AS N FROM hex_cells GROUP BY HEXID HAVING count(*) > 1
+UNION ALL
+SELECT 'hex_metrics', HEXID, count(*) FROM hex_metrics GROUP BY HEXID HAVING count(*) > 1
+UNION ALL
+SELECT 'hex_covariates', HEXID, count(*) FROM hex_covariates GROUP BY HEXID HAVING count(*) > 1
+"""
+
+QUARANTINE_TREE_RECORDS_SQL = """
+WITH g AS (
+  SELECT tree_id, count(*) AS n, any_value(HEXID) AS HEXID, any_value(SPECIES) AS SPECIES,
+    any_value(HEIGHT) AS HEIGHT, any_value(DBH) AS DBH
+  FROM tree_records GROUP BY tree_id
+), c AS (
+  SELECT g.*, h.HEXID IS NOT NULL AS known
+  FROM g LEFT JOIN (SELECT DISTINCT HEXID FROM hex_cells) h ON g.HEXID = h.HEXID
+)
+SELECT tree_id, 'repeat' AS reason, n - 1 AS ROWS FROM c WHERE n > 1
+UNION ALL SELECT tree_id, 'no_hex', 1 FROM c WHERE HEXID IS NULL
+UNION ALL SELECT tree_id, 'unknown_hex', 1 FROM c WHERE HEXID IS NOT NULL AND NOT known
+UNION ALL SELECT tree_id, 'bad_species', 1 FROM c
+  WHERE SPECIES IS NULL OR lower(trim(SPECIES)) NOT IN ('aw','bw','pb','lt','sb','sw','pl','fb','dp','sn')
+UNION ALL SELECT tree_id, 'no_height', 1 FROM c WHERE HEIGHT IS NULL OR isnan(HEIGHT)
+UNION ALL SELECT tree_id, 'no_dbh', 1 FROM c WHERE DBH IS NULL OR isnan(DBH)
+"""
+
+FIELD_HISTOGRAMS_SQL = f"""
+WITH v AS ({_LONG_FIELDS}),
+s AS (SELECT GRID, field, min(v) AS lo, max(v) AS hi FROM v GROUP BY GRID, field),
+b AS (
+  SELECT v.GRID, v.field,
+    CASE WHEN hi = lo THEN 0 ELSE least(CAST(floor((v - lo) / ((hi - lo) / 10)) AS INTEGER), 9) END AS BIN
+  FROM v JOIN s USING (GRID, field)
+),
+c AS (SELECT GRID, field, BIN, count(*) AS N FROM b GROUP BY ALL),
+g AS (SELECT GRID, field, lo, hi, CAST(unnest(range(0, 10)) AS INTEGER) AS BIN FROM s)
+SELECT g.GRID, g.field, g.BIN, lo + g.BIN * (hi - lo) / 10 AS LO, lo + (g.BIN + 1) * (hi - lo) / 10 AS HI,
+  coalesce(N, 0) AS N
+FROM g LEFT JOIN c USING (GRID, field, BIN)
+"""
+
+FIELD_DENSITY_SQL = f"""
+WITH v AS ({_LONG_FIELDS}),
+s AS (
+  SELECT GRID, field, count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi
+  FROM v GROUP BY GRID, field HAVING count(*) >= 2 AND stddev_samp(v) > 0
+),
+p AS (SELECT *, sd * pow(n, -0.2) AS h, CAST(unnest(range(0, 50)) AS INTEGER) AS POINT FROM s),
+x AS (SELECT *, lo + POINT * (hi - lo) / 49 AS X FROM p)
+SELECT x.GRID, x.field, POINT, X,
+  avg(exp(-((X - v.v) / h) * ((X - v.v) / h) / 2) / (h * sqrt(2 * pi()))) AS DENSITY
+FROM x JOIN v USING (GRID, field)
+GROUP BY x.GRID, x.field, POINT, X
+"""
+
+_PAIRS = (("GVPH_con", "BPH_con"), ("GVPH_dec", "BPH_dec"), ("MVPH_con", "MSPH_con"), ("SPH_con", "BPH_con"),
+          ("SPH_dec", "BPH_dec"), ("P95_HT", "GVPH_con"), ("CC_2M", "nTrees"))
+
+FIELD_PAIRS_SQL = "WITH p AS (" + " UNION ALL ".join(
+    f"SELECT GRID, '{x}' AS x, '{y}' AS y, CAST({x} AS DOUBLE) AS xv, CAST({y} AS DOUBLE) AS yv "
+    f"FROM hex_metrics WHERE {x} IS NOT NULL AND {y} IS NOT NULL "
+    f"AND NOT isnan(CAST({x} AS DOUBLE)) AND NOT isnan(CAST({y} AS DOUBLE))"
+    for x, y in _PAIRS
+) + """)
+SELECT GRID, x, y, count(*) AS N,
+  CASE WHEN count(*) >= 2 AND var_pop(xv) > 0 AND var_pop(yv) > 0 THEN corr(xv, yv) END AS R
+FROM p GROUP BY GRID, x, y
+"""
+
+MAP_LAYERS_SQL = f"""
+WITH v AS ({_LONG_FIELDS}),
+s AS (SELECT field, min(v) AS lo, max(v) AS hi FROM v GROUP BY field)
+SELECT HEXID, field,
+  CASE WHEN hi = lo THEN 0 ELSE least(4, CAST(floor(5 * (v - lo) / (hi - lo)) AS INTEGER)) END AS CLASS
+FROM v JOIN s USING (field)
+"""

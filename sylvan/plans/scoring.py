@@ -187,3 +187,81 @@ SELECT GRID, target, varName, N_NULL FROM n JOIN p USING (varName) WHERE N_NULL
 
 
 NULL_AUDIT_SQL = _null_audit_sql()
+
+SCORED_PLOTS_CTES = r"""
+WITH u AS (UNPIVOT field_plots ON COLUMNS(* EXCLUDE (PLOT_ID)) INTO NAME name VALUE value),
+terms AS (SELECT DISTINCT target, term, coefficient FROM model_terms),
+ic AS (
+  SELECT target, coalesce(max(CASE WHEN term = '(intercept)' THEN coefficient END), 0) AS b0,
+    count(*) FILTER (WHERE term <> '(intercept)') AS k
+  FROM terms GROUP BY target
+),
+m AS (SELECT ic.*, c.B0_ERROR, c.B1_ERROR FROM ic JOIN model_calibration c ON c.MODEL_NAME = ic.target),
+pm AS (SELECT p.PLOT_ID, m.* FROM (SELECT DISTINCT PLOT_ID FROM field_plots) p CROSS JOIN m),
+s AS (
+  SELECT u.PLOT_ID, t.target, sum(t.coefficient * u.value) AS sv,
+    count(u.value) FILTER (WHERE NOT isnan(u.value)) AS nv
+  FROM terms t JOIN u ON u.name = t.term WHERE t.term <> '(intercept)' GROUP BY ALL
+),
+pred AS (
+  SELECT pm.PLOT_ID, pm.target AS MODEL_NAME,
+    CASE WHEN pm.k = 0 THEN pm.b0 WHEN s.nv = pm.k THEN pm.b0 + s.sv END AS PRED, B0_ERROR, B1_ERROR
+  FROM pm LEFT JOIN s ON s.PLOT_ID = pm.PLOT_ID AND s.target = pm.target
+),
+scored AS (
+  SELECT pred.PLOT_ID, MODEL_NAME, CASE WHEN isnan(u.value) THEN NULL ELSE u.value END AS ACTUAL, PRED,
+    B0_ERROR + (1 + B1_ERROR) * PRED AS ADJ
+  FROM pred LEFT JOIN u ON u.PLOT_ID = pred.PLOT_ID AND u.name = 'PLOT_' || MODEL_NAME
+)
+"""
+
+SCORE_FIELD_PLOTS_SQL = SCORED_PLOTS_CTES + "SELECT * FROM scored"
+
+RESIDUAL_CALIBRATION_SQL = SCORED_PLOTS_CTES + """
+, ok AS (SELECT MODEL_NAME, ACTUAL - PRED AS r, PRED FROM scored WHERE ACTUAL IS NOT NULL AND PRED IS NOT NULL),
+a AS (
+  SELECT MODEL_NAME, count(*) AS N, var_pop(PRED) AS v, covar_pop(r, PRED) AS c, avg(r) AS my, avg(PRED) AS mx
+  FROM ok GROUP BY MODEL_NAME
+),
+b AS (SELECT *, CASE WHEN N >= 2 AND v > 0 THEN c / v END AS slope FROM a)
+SELECT MODEL_NAME, N, my - slope * mx AS B0_ERROR, slope AS B1_ERROR FROM b
+"""
+
+ERROR_REPORT_SQL = SCORED_PLOTS_CTES + """
+, a AS (
+  SELECT MODEL_NAME,
+    count(*) FILTER (WHERE ACTUAL IS NOT NULL AND PRED IS NOT NULL) AS N,
+    sqrt(avg((ACTUAL - PRED) * (ACTUAL - PRED)) FILTER (WHERE ACTUAL IS NOT NULL AND PRED IS NOT NULL)) AS RMSE,
+    sqrt(avg((ACTUAL - ADJ) * (ACTUAL - ADJ)) FILTER (WHERE ACTUAL IS NOT NULL AND ADJ IS NOT NULL)) AS RMSE_ADJ,
+    avg(ACTUAL) AS mean_actual
+  FROM scored GROUP BY MODEL_NAME
+)
+SELECT MODEL_NAME, N, RMSE, CASE WHEN mean_actual <> 0 THEN RMSE / mean_actual * 100 END AS RMSE_PCT,
+  RMSE_ADJ, CASE WHEN mean_actual <> 0 THEN RMSE_ADJ / mean_actual * 100 END AS RMSE_ADJ_PCT
+FROM a
+"""
+
+INPUT_COMPLETENESS_SQL = """
+WITH tiles AS (
+  SELECT DISTINCT regexp_replace(lower(GRID), '^grid_', '') AS tile FROM tile_manifest
+  WHERE GRID IS NOT NULL AND regexp_replace(lower(GRID), '^grid_', '') <> '0'
+), have AS (
+  SELECT DISTINCT 'tree_records' AS name, lower(GRID) AS tile FROM tree_records
+  UNION ALL SELECT DISTINCT 'hex_cells', lower(GRID) FROM hex_cells
+  UNION ALL SELECT DISTINCT 'hex_metrics', lower(GRID) FROM hex_metrics
+  UNION ALL SELECT DISTINCT 'hex_covariates', lower(GRID) FROM hex_covariates
+), need AS (
+  SELECT tile, name FROM tiles CROSS JOIN (VALUES ('tree_records'), ('hex_cells'), ('hex_metrics'),
+    ('hex_covariates')) v(name)
+), cols AS (
+  SELECT DISTINCT column_name FROM information_schema.columns WHERE table_name IN ('hex_metrics', 'hex_covariates')
+)
+SELECT need.tile AS subject, 'missing ' || need.name AS reason
+FROM need LEFT JOIN have ON have.tile = need.tile AND have.name = need.name WHERE have.tile IS NULL
+UNION
+SELECT MODEL_NAME, 'missing model terms' FROM model_calibration
+WHERE MODEL_NAME NOT IN (SELECT target FROM model_terms)
+UNION
+SELECT target, 'missing column ' || varName FROM predictor_sheet
+WHERE IO = 'X' AND varName NOT IN (SELECT column_name FROM cols)
+"""

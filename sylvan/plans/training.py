@@ -267,3 +267,30 @@ def stacked_ensemble(spark: SparkSession, root: str) -> DataFrame:
     base = used.withColumn("x", F.array(*[averaged(n) for n in BASE_MODELS]))
     out = base.withColumn("PRED", _case(meta, lambda m: m.column()))
     return out.select("PLOT_ID", "MODEL_NAME", "SPLIT", "PRED")
+
+
+def _labels_sql() -> str:
+    from sylvan.settings import HEX_TARGETS
+
+    return "WITH l AS (" + " UNION ALL ".join(
+        f"SELECT PLOT_ID, '{t}' AS MODEL_NAME, PLOT_{t} AS y, {t} AS obs FROM field_plots WHERE PLOT_{t} IS NOT NULL"
+        for t in HEX_TARGETS
+    ) + ")\n"
+
+
+TARGET_PROFILE_SQL = _labels_sql() + """
+SELECT MODEL_NAME, count(*) AS N, quantile_cont(y, 0.95) AS Q95, max(y) AS MAX,
+  ceil(greatest(max(y), coalesce(max(obs), max(y))) / 10) * 10 AS AXIS_MAX,
+  CASE WHEN sum(obs * obs) <> 0 THEN sum(y * obs) / sum(obs * obs) END AS B1
+FROM l GROUP BY MODEL_NAME
+"""
+
+QUANTILE_BINS_SQL = _labels_sql() + """
+, e AS (
+  SELECT MODEL_NAME, list_sort(list_distinct(quantile_cont(y, [0, 0.2, 0.4, 0.6, 0.8, 1]))) AS edges
+  FROM l GROUP BY MODEL_NAME
+)
+SELECT PLOT_ID, MODEL_NAME,
+  CAST(greatest(len(list_filter(edges, lambda v: v < y)) - 1, 0) AS INTEGER) AS BIN
+FROM l JOIN e USING (MODEL_NAME)
+"""

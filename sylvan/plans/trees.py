@@ -358,3 +358,54 @@ SELECT tree_id, HEIGHT,
   CLASS_INDEX
 FROM c
 """
+
+
+def _percentages_ctes() -> str:
+    """CTEs ``pct`` (integer percentages and leader) over the cleaned trees."""
+    codes = ["aw", "bw", "pb", "lt", "sb", "sw", "pl", "fb", "dp", "sn"]
+    shares = ",\n  ".join(
+        f"CASE WHEN sum(CANOPYAREA) <> 0 THEN sum(CASE WHEN species = '{sp}' THEN CANOPYAREA ELSE 0 END)"
+        f" / sum(CANOPYAREA) ELSE 0 END AS s_{sp}"
+        for sp in codes
+    )
+    rounded = ",\n  ".join(
+        f"CASE WHEN s_{sp} * 100 > 0 AND s_{sp} * 100 < 1 THEN 1 ELSE round_even(s_{sp} * 100, 0) END AS r_{sp}"
+        for sp in codes
+    )
+    top = "greatest(" + ", ".join(f"r_{sp}" for sp in codes) + ")"
+    leader = "CASE WHEN " + top + " = 0 THEN '' " + " ".join(
+        f"WHEN r_{sp} = {top} THEN '{sp}'" for sp in codes
+    ) + " END"
+    total = " + ".join(f"r_{sp}" for sp in codes)
+    adjusted = ",\n  ".join(
+        f"CAST(r_{sp} + CASE WHEN LEADING_SPP = '{sp}' THEN 100 - tot ELSE 0 END AS INTEGER) AS {sp}_pct"
+        for sp in codes
+    )
+    return CLEAN_TREES_SQL + f"""
+, sh AS (SELECT HEXID,
+  {shares}
+  FROM t GROUP BY HEXID),
+cnt AS (SELECT DISTINCT HEXID FROM x WHERE GROSS_VOL > 0),
+r AS (SELECT sh.HEXID,
+  {rounded}
+  FROM sh JOIN cnt USING (HEXID)),
+ld AS (SELECT *, {leader} AS LEADING_SPP, {total} AS tot FROM r),
+pct AS (SELECT HEXID,
+  {adjusted},
+  LEADING_SPP FROM ld)
+"""
+
+
+SPECIES_PERCENTAGES_SQL = _percentages_ctes() + "SELECT * FROM pct"
+
+STAND_TYPE_SQL = _percentages_ctes() + """
+, dd AS (SELECT HEXID, dp_pct + sn_pct AS d, aw_pct + bw_pct + pb_pct AS dec,
+           lt_pct + sb_pct + sw_pct + pl_pct + fb_pct AS con FROM pct)
+SELECT HEXID,
+  CASE WHEN d > 98 THEN 'DEAD'
+       WHEN dec / (100 - d) * 100 >= 80 THEN 'D'
+       WHEN con / (100 - d) * 100 >= 80 THEN 'C'
+       WHEN dec / (100 - d) * 100 >= 50 THEN 'DC'
+       WHEN con / (100 - d) * 100 >= 50 THEN 'CD' END AS STAND_TYPE
+FROM dd
+"""
