@@ -63,9 +63,11 @@ def inventory_tables(spark: SparkSession, root: str) -> dict:
     hexes = read_table(spark, root, "hex_cells").select("HEXID", "GRID")
     inputs, long = group_estimates(spark, root, trees, metrics)
     groups = hexes.select("HEXID", F.explode(F.array(F.lit("con"), F.lit("dec"))).alias("grp"))
+    # The long group table feeds the wide layout, the dead component and the
+    # tree-list reconciliation; it is materialised once in the shared folder.
     long_all = inv.finalize_group_attributes(
         groups.join(long.drop("GRID"), ["HEXID", "grp"], "left")
-    )
+    ).checkpoint()
     wide = inv.widen_groups(long_all)
     totals = total_summary(trees)
     observed_dead = metrics.select("HEXID", "BPHD", "SPHD", "GVPHD")
@@ -85,7 +87,7 @@ def inventory_tables(spark: SparkSession, root: str) -> dict:
         .join(dead.select("HEXID", "DEAD_BA", "DEAD_SPH", "DEAD_VOL"), "HEXID", "left")
         .fillna(False, subset=["in_summary"])
     )
-    out = inv.default_composition(inv.stand_totals(out))
+    out = inv.default_composition(inv.stand_totals(out)).checkpoint()
     return {"long": long_all, "inputs": inputs, "wide": out, "dead": dead, "trees": trees}
 
 
@@ -188,7 +190,7 @@ def reconcile_tables(spark: SparkSession, root: str) -> dict:
     parts = inventory_tables(spark, root)
     long, wide = parts["long"], parts["wide"]
     observed = tl.assign_species_group(read_table(spark, root, "tree_records"))
-    classes = tl.choose_treelist(observed, read_table(spark, root, "listed_trees"))
+    classes = tl.choose_treelist(observed, read_table(spark, root, "listed_trees")).checkpoint()
     live = tl.live_stem_density(classes)
     inputs = long.select(
         "HEXID", "grp", "MERCH_SPH", F.col("SPH_GT_5m").alias("SPH"),
@@ -206,7 +208,7 @@ def reconcile_tables(spark: SparkSession, root: str) -> dict:
     for c in ("NET_VOL_TREE", "STEM_PER_M3"):
         changes[c] = F.coalesce(F.col(f"new_{c}"), F.col(c))
     long2 = long2.withColumns(changes)
-    scaled = tl.rescale_diameters(classes, long.select("HEXID", "grp", "BA_HA"))
+    scaled = tl.rescale_diameters(classes, long.select("HEXID", "grp", "BA_HA")).checkpoint()
     lorey = tl.group_lorey_height(scaled)
     long2 = long2.join(lorey.select("HEXID", "grp", "AV_DIAM", "LOREY_HT"), ["HEXID", "grp"], "left").fillna(
         0.0, subset=["AV_DIAM", "LOREY_HT"]
@@ -218,7 +220,8 @@ def reconcile_tables(spark: SparkSession, root: str) -> dict:
     stand = tl.stand_lorey_height(lorey, out.select("HEXID", "TOTAL_SPH_GT_5m"))
     out = out.join(stand.select("HEXID", "LOREY_HT"), "HEXID", "left")
     wide_classes = tl.pivot_height_classes(scaled)
-    return {"wide": out, "classes": wide_classes, "scaled": scaled, "lorey": lorey, "stand": stand}
+    return {"wide": out, "classes": wide_classes, "scaled": scaled, "lorey": lorey, "stand": stand,
+            "chosen": classes, "observed": observed}
 
 
 RECONCILED_COLUMNS = (

@@ -120,9 +120,10 @@ def tile_qc_report(spark: SparkSession, root: str) -> DataFrame:
     the stand gross volume).
     """
     from sylvan.plans.inventory import reconcile_tables
-    from sylvan.plans.treelists import treelist_coverage
+    from sylvan.plans.treelists import coverage
 
-    wide = reconcile_tables(spark, root)["wide"]
+    parts_in = reconcile_tables(spark, root)
+    wide = parts_in["wide"].checkpoint()
     metrics = read_table(spark, root, "hex_metrics")
 
     def row(section: str, item: Column, value: Column) -> list[Column]:
@@ -137,7 +138,7 @@ def tile_qc_report(spark: SparkSession, root: str) -> DataFrame:
         violation_flags(wide).groupBy("GRID", "rule").agg(F.count(F.lit(1)).alias("n"))
         .select("GRID", *row("violation", F.col("rule"), F.col("n"))),
     ]
-    cov = treelist_coverage(spark, root)
+    cov = coverage(parts_in["observed"], parts_in["chosen"])
     parts.append(cov.select("GRID", *row("coverage", F.concat(F.col("grp"), F.lit("_observed")), F.col("N_OBSERVED"))))
     parts.append(cov.select("GRID", *row("coverage", F.concat(F.col("grp"), F.lit("_chosen")), F.col("N_CHOSEN"))))
     hist = qa.histograms(qa.long_fields(metrics)).filter(F.col("N") > 0)

@@ -83,8 +83,12 @@ def reconcile_stems(spark: SparkSession, root: str) -> DataFrame:
 
 def treelist_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per tile and group, hexes with observed trees against hexes given a list."""
-    observed = observed_trees(spark, root).select("HEXID", "GRID", "grp").distinct()
-    chosen = chosen_classes(spark, root).select("HEXID", "grp").distinct().withColumn("_c", F.lit(1))
+    return coverage(observed_trees(spark, root), chosen_classes(spark, root))
+
+
+def coverage(observed_trees: DataFrame, chosen: DataFrame) -> DataFrame:
+    observed = observed_trees.select("HEXID", "GRID", "grp").distinct()
+    chosen = chosen.select("HEXID", "grp").distinct().withColumn("_c", F.lit(1))
     return (
         observed.join(chosen, ["HEXID", "grp"], "left")
         .groupBy("GRID", "grp")
