@@ -96,6 +96,10 @@ def tree_averages(trees: DataFrame) -> DataFrame:
     )
 
 
+# Exact decimal type for order-independent sums of small fractions.
+EXACT = "decimal(30,15)"
+
+
 def mean_loss_factor(expanded: DataFrame) -> DataFrame:
     """Mean DWB_FACTOR of a hex's merchantable trees per live group.
 
@@ -105,9 +109,12 @@ def mean_loss_factor(expanded: DataFrame) -> DataFrame:
     splits a hot tile otherwise.
     """
     live = expanded.filter(F.col("grp").isin("con", "dec"))
+    # Means are summed in exact decimal, so the result (and its later
+    # rounding) does not depend on the order in which partitions are added.
+    dwb = F.col("DWB_FACTOR").cast(EXACT)
     per_hex = live.groupBy("GRID", "HEXID", "grp").agg(
-        F.avg(F.when(F.col("MERCH_TREES") == 1, F.col("DWB_FACTOR"))).alias("merch_mean"),
-        F.avg("DWB_FACTOR").alias("all_mean"),
+        F.avg(F.when(F.col("MERCH_TREES") == 1, dwb)).cast("double").alias("merch_mean"),
+        F.avg(dwb).cast("double").alias("all_mean"),
         F.max("MERCH_TREES").alias("hex_has_merch"),
     )
     per_tile = per_hex.groupBy("GRID", "grp").agg(F.max("hex_has_merch").alias("tile_has_merch"))

@@ -255,9 +255,9 @@ def _dead_component_sql() -> str:
 
     return _percentages_ctes() + """
 , live AS (
-  SELECT HEXID, round_even(BPH_con, 3) + round_even(BPH_dec, 3) AS BA,
+  SELECT HEXID, round_even((BPH_con) * 1000, 0) / 1000 + round_even((BPH_dec) * 1000, 0) / 1000 AS BA,
     round_even(SPH_con, 0) + round_even(SPH_dec, 0) AS SPH,
-    round_even(GVPH_con, 3) + round_even(GVPH_dec, 3) AS VOL, BPHD, SPHD, GVPHD
+    round_even((GVPH_con) * 1000, 0) / 1000 + round_even((GVPH_dec) * 1000, 0) / 1000 AS VOL, BPHD, SPHD, GVPHD
   FROM hex_metrics
 ), j AS (SELECT live.*, dp_pct + sn_pct AS d FROM pct JOIN live USING (HEXID))
 SELECT HEXID,
@@ -269,3 +269,44 @@ FROM j
 
 
 DEAD_COMPONENT_SQL = _dead_component_sql()
+
+
+def _finalize_group_attributes_sql() -> str:
+    from sylvan.plans.trees import MEAN_LOSS_FACTOR_SQL
+
+    body = MEAN_LOSS_FACTOR_SQL.split("SELECT HEXID, h.GRID, h.grp")[0]
+    return body + """
+, mlf AS (
+  SELECT HEXID, h.grp, CASE WHEN tm = 1 THEN m ELSE a END AS DWB_FACTOR
+  FROM h JOIN tile USING (GRID, grp)
+), g AS (
+  SELECT HEXID, 'con' AS grp, nTrees_con AS n, GVPH_con AS GVPH, SPH_con AS SPH, BPH_con AS BPH, MVPH_con AS MVPH,
+    NMVPH_con AS NMVPH, MSPH_con AS MSPH, MBPH_con AS MBPH FROM hex_metrics
+  UNION ALL
+  SELECT HEXID, 'dec', nTrees_dec, GVPH_dec, SPH_dec, BPH_dec, MVPH_dec, NMVPH_dec, MSPH_dec, MBPH_dec FROM hex_metrics
+), v AS (
+  SELECT g.HEXID, g.grp, n, least(GVPH, 850) AS G, SPH AS S, least(BPH, 85) AS B, least(MVPH, 800) AS M,
+    least(NMVPH, 750) AS NET, MSPH AS D, least(MBPH, 80) AS MB,
+    CASE WHEN least(MVPH, 800) = 0 THEN 0 ELSE greatest(MSPH / least(MVPH, 800), 0.2) END AS P,
+    coalesce(mlf.DWB_FACTOR, 0) AS DWB
+  FROM g LEFT JOIN mlf ON mlf.HEXID = g.HEXID AND mlf.grp = g.grp
+)
+SELECT HEXID, grp,
+  CASE WHEN n > 0 THEN round_even((G) * 1000, 0) / 1000 ELSE 0 END AS GVOL_PRED_HA,
+  CASE WHEN n > 0 THEN round_even((M) * 1000, 0) / 1000 ELSE 0 END AS GMVOL_PRED_HA,
+  CASE WHEN n > 0 THEN round_even((NET) * 1000, 0) / 1000 ELSE 0 END AS NMVOL_PRED_HA,
+  CASE WHEN n > 0 THEN round_even((B) * 1000, 0) / 1000 ELSE 0 END AS BA_HA,
+  CASE WHEN n > 0 THEN round_even((DWB) * 1000, 0) / 1000 ELSE 0 END AS DWB_FACTOR,
+  CASE WHEN n > 0 THEN CAST(n AS DOUBLE) ELSE 0 END AS STEM_GT_5m,
+  CASE WHEN n > 0 THEN round_even(S, 0) ELSE 0 END AS SPH_GT_5m,
+  CASE WHEN n > 0 AND S > 0 THEN round_even(sqrt(B / (0.0000785 * S)) * 100, 0) / 100 ELSE 0 END AS QMD,
+  CASE WHEN n > 0 AND D > 0 AND P <> 0 THEN round_even((1 / P) * 1000, 0) / 1000 ELSE 0 END AS NET_VOL_TREE,
+  CASE WHEN n > 0 THEN CASE WHEN D > 0 THEN round_even((P) * 100, 0) / 100 ELSE 0 END END AS STEM_PER_M3,
+  CASE WHEN n > 0 AND D > 0 THEN round_even((MB) * 1000, 0) / 1000 ELSE 0 END AS MBA_HA,
+  CASE WHEN n > 0 AND D > 0 THEN round_even(D / 25, 0) ELSE 0 END AS MERCH_STEM,
+  CASE WHEN n > 0 AND D > 0 THEN round_even(D, 0) ELSE 0 END AS MERCH_SPH
+FROM v
+"""
+
+
+FINALIZE_GROUP_ATTRIBUTES_SQL = _finalize_group_attributes_sql()

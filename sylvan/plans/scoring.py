@@ -265,3 +265,83 @@ UNION
 SELECT target, 'missing column ' || varName FROM predictor_sheet
 WHERE IO = 'X' AND varName NOT IN (SELECT column_name FROM cols)
 """
+
+
+def _scored_hex_ctes() -> str:
+    """CTE ``wide``: calibrated, capped predictions per joined hex."""
+    aliases = ", ".join(
+        f"m.{stem}{suffix} AS {prefix}{alias}"
+        for stem, alias in (("GVPH", "GVOL_PRED_HA"), ("MVPH", "GMVOL_PRED_HA"), ("SPH", "SPH_GT_5m"),
+                            ("MSPH", "MERCH_SPH"), ("MTPM", "STEM_PER_M3"), ("BPH", "BA_HA"), ("MBPH", "MBA_HA"))
+        for suffix, prefix in (("_con", "CON_"), ("_dec", "DEC_"))
+    )
+    pivot = ",\n  ".join(f"max(CASE WHEN target = '{t}' THEN p END) AS PRED_{t}" for t in HEX_TARGETS)
+    return f"""
+WITH f AS (
+  SELECT m.* EXCLUDE (HEXID, GRID), c.* EXCLUDE (HEXID, GRID, TPMD, site_class, landcover), {aliases},
+    m.HEXID, m.GRID
+  FROM hex_metrics m JOIN hex_covariates c USING (HEXID)
+),
+u AS (UNPIVOT (SELECT * EXCLUDE (GRID) FROM f) ON COLUMNS(* EXCLUDE (HEXID)) INTO NAME name VALUE value),
+terms AS (SELECT DISTINCT target, term, coefficient FROM model_terms),
+ic AS (
+  SELECT target, coalesce(max(CASE WHEN term = '(intercept)' THEN coefficient END), 0) AS b0,
+    count(*) FILTER (WHERE term <> '(intercept)') AS k
+  FROM terms GROUP BY target
+),
+mc AS (SELECT ic.*, c.B0_ERROR, c.B1_ERROR, c."MAX" AS mx FROM ic JOIN model_calibration c ON c.MODEL_NAME = ic.target),
+hm AS (SELECT f.HEXID, f.GRID, mc.* FROM f CROSS JOIN mc),
+s AS (
+  SELECT u.HEXID, t.target, sum(t.coefficient * u.value) AS sv,
+    count(u.value) FILTER (WHERE NOT isnan(u.value)) AS nv
+  FROM terms t JOIN u ON u.name = t.term WHERE t.term <> '(intercept)' GROUP BY ALL
+),
+y AS (
+  SELECT hm.*, CASE WHEN hm.k = 0 THEN hm.b0 WHEN s.nv = hm.k THEN hm.b0 + s.sv END AS y
+  FROM hm LEFT JOIN s ON s.HEXID = hm.HEXID AND s.target = hm.target
+),
+p0 AS (
+  SELECT y.HEXID, y.GRID, y.target, B0_ERROR + B1_ERROR * y.y + y.y AS p0, o.value AS obs,
+    CASE WHEN contains(y.target, 'CON') THEN 1.2 * mx ELSE 2 * mx END AS cap
+  FROM y LEFT JOIN u o ON o.HEXID = y.HEXID AND o.name = y.target
+),
+p AS (
+  SELECT HEXID, GRID, target,
+    CASE WHEN (CASE WHEN p0 < 0 THEN obs ELSE p0 END) > cap THEN cap ELSE (CASE WHEN p0 < 0 THEN obs ELSE p0 END) END AS p
+  FROM p0
+),
+wide AS (
+  SELECT HEXID, GRID,
+  {pivot}
+  FROM p GROUP BY HEXID, GRID HAVING count(p) > 0
+)
+"""
+
+
+SCORE_HEX_TARGETS_SQL = _scored_hex_ctes() + "SELECT * FROM wide"
+
+ENFORCE_CONSISTENCY_SQL = _scored_hex_ctes() + """
+, g AS (
+  SELECT w.HEXID, 'con' AS grp, PRED_CON_GVOL_PRED_HA AS gt, PRED_CON_GMVOL_PRED_HA AS gm,
+    PRED_CON_SPH_GT_5m AS st, MSPH_con AS sm, PRED_CON_BA_HA AS bt, PRED_CON_MBA_HA AS bm,
+    GVPH_con AS GVPH, MVPH_con AS MVPH, SPH_con AS SPH, MSPH_con AS MSPH, BPH_con AS BPH, MBPH_con AS MBPH
+  FROM wide w JOIN hex_metrics m USING (HEXID)
+  UNION ALL
+  SELECT w.HEXID, 'dec', PRED_DEC_GVOL_PRED_HA, PRED_DEC_GMVOL_PRED_HA, PRED_DEC_SPH_GT_5m, MSPH_dec,
+    PRED_DEC_BA_HA, PRED_DEC_MBA_HA, GVPH_dec, MVPH_dec, SPH_dec, MSPH_dec, BPH_dec, MBPH_dec
+  FROM wide w JOIN hex_metrics m USING (HEXID)
+), r AS (
+  SELECT HEXID, grp,
+    CASE WHEN MVPH > 0 AND gt IS NOT NULL AND gm IS NOT NULL AND gm > gt THEN
+      CASE WHEN least(gm * GVPH / MVPH, 850) - gm > 150 THEN least(gm + 150, 850) ELSE least(gm * GVPH / MVPH, 850) END
+      ELSE gt END AS GVOL_PRED_HA,
+    CASE WHEN MSPH > 0 AND st IS NOT NULL AND sm IS NOT NULL AND sm > st THEN
+      CASE WHEN least(sm * SPH / MSPH, 8000) - sm > 2000 THEN least(sm + 2000, 8000) ELSE least(sm * SPH / MSPH, 8000) END
+      ELSE st END AS SPH_GT_5m,
+    CASE WHEN MBPH > 0 AND bt IS NOT NULL AND bm IS NOT NULL AND bm > bt THEN
+      CASE WHEN least(bm * BPH / MBPH, 80) - bm > 25 THEN least(bm + 25, 80) ELSE least(bm * BPH / MBPH, 80) END
+      ELSE bt END AS BA_HA
+  FROM g
+)
+SELECT HEXID, grp, GVOL_PRED_HA, SPH_GT_5m, round_even(SPH_GT_5m / 25, 0) AS STEM_GT_5m, BA_HA FROM r
+"""
