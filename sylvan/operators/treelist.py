@@ -85,7 +85,7 @@ def height_class_summary(trees: DataFrame) -> DataFrame:
     classed = with_height_class(trees).filter(F.col("ht_bin").isNotNull())
     per_sp = classed.groupBy("HEXID", "grp", "ht_bin", "SPP").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("DBH").alias("dbh_sum"),
+        F.sum(F.col("DBH").cast("decimal(30,15)")).alias("dbh_sum"),
         F.count("DBH").alias("dbh_n"),
     )
     per_class = per_sp.groupBy("HEXID", "grp", "ht_bin").agg(
@@ -99,7 +99,8 @@ def height_class_summary(trees: DataFrame) -> DataFrame:
         "grp",
         "ht_bin",
         F.col("count").cast("long").alias("count"),
-        F.when(F.col("dbh_n") > 0, F.col("dbh_sum") / F.col("dbh_n")).alias("avg_dbh"),
+        # The diameter sum is exact, so the mean does not depend on row order.
+        F.when(F.col("dbh_n") > 0, F.col("dbh_sum").cast("double") / F.col("dbh_n")).alias("avg_dbh"),
         mix_label(F.col("mix"), F.col("count")).alias("sp_proportion"),
     )
 
@@ -207,7 +208,9 @@ def group_lorey_height(classes: DataFrame) -> DataFrame:
     """Count-weighted ``AV_DIAM`` and basal-area-weighted ``LOREY_HT`` per group."""
     b = _class_ba(F.col("avg_dbh"), F.col("count"))
     agg = classes.groupBy("HEXID", "grp").agg(
-        F.sum(F.col("count") * F.coalesce("avg_dbh", F.lit(0.0))).alias("_dn"),
+        # Diameters carry three decimals: their weighted sum is exact in
+        # decimal, so the rounded mean does not depend on summation order.
+        F.sum(F.col("count") * F.coalesce("avg_dbh", F.lit(0.0)).cast("decimal(30,15)")).cast("double").alias("_dn"),
         F.sum("count").alias("_n"),
         F.sum(class_midpoint(F.col("ht_bin")) * b).alias("_hb"),
         F.sum(b).alias("_b"),

@@ -335,8 +335,8 @@ SPECIES_LOSS_FACTOR_SQL = _loss_sql()
 
 MEAN_LOSS_FACTOR_SQL = CLEAN_TREES_SQL + """
 , h AS (
-  SELECT GRID, HEXID, grp, CAST(avg(CASE WHEN MERCH_TREES = 1 THEN CAST(DWB_FACTOR AS DECIMAL(30,15)) END) AS DOUBLE) AS m,
-    CAST(avg(CAST(DWB_FACTOR AS DECIMAL(30,15))) AS DOUBLE) AS a,
+  SELECT GRID, HEXID, grp, CAST(avg(CASE WHEN MERCH_TREES = 1 THEN CAST(CAST(DWB_FACTOR AS VARCHAR) AS DECIMAL(30,15)) END) AS DOUBLE) AS m,
+    CAST(avg(CAST(CAST(DWB_FACTOR AS VARCHAR) AS DECIMAL(30,15))) AS DOUBLE) AS a,
     max(MERCH_TREES) AS hm
   FROM x WHERE grp IN ('con', 'dec') GROUP BY GRID, HEXID, grp
 ), tile AS (SELECT GRID, grp, max(hm) AS tm FROM h GROUP BY GRID, grp)
