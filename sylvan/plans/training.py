@@ -145,12 +145,42 @@ def tune_elastic_net(spark: SparkSession, root: str, out_path: str | None = None
     return spark.createDataFrame(rows, "MODEL_NAME string, ALPHA double, L1_RATIO double, CV_RMSE double, TEST_RMSE double")
 
 
-def _case(models: dict, value) -> F.Column:
-    expr = None
-    for t, m in models.items():
-        c = value(m)
-        expr = F.when(F.col("MODEL_NAME") == t, c) if expr is None else expr.when(F.col("MODEL_NAME") == t, c)
-    return expr
+def _coefficient_table(spark, rows, key_schema: str) -> DataFrame:
+    """Coefficient rows ``keys..., _b0 array<double>, _b array<array<double>>``:
+    one or more linear models per key.  The table has one row per target (and
+    fold), a bound fixed by the model count, so it is broadcast to the plots."""
+    return spark.createDataFrame(rows, f"{key_schema}, _b0 array<double>, _b array<array<double>>")
+
+
+def _linear_outputs(x: str = "x") -> F.Column:
+    """Array of ``b0[i] + b[i] . x`` for the models of the joined coefficient row."""
+    return F.transform(
+        F.sequence(F.lit(0), F.size("_b0") - 1),
+        lambda i: F.col("_b0")[i]
+        + F.aggregate(F.zip_with(F.col(x), F.col("_b")[i], lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v),
+    )
+
+
+def _with_model(df: DataFrame, models: dict, calib: dict | None = None, out: str = "PRED") -> DataFrame:
+    """Add each row's prediction from its target's linear model, and with
+    ``calib`` (``b0, b1, mean`` per target) the calibrated ``ADJ`` and the
+    training mean ``MEAN``."""
+    spark = df.sparkSession
+    rows = [(t, [float(m.b0)], [[float(v) for v in m.b]]) for t, m in models.items()]
+    coefs = _coefficient_table(spark, rows, "MODEL_NAME string")
+    scored = df.join(F.broadcast(coefs), "MODEL_NAME", "inner").withColumn(out, _linear_outputs()[0])
+    scored = scored.drop("_b0", "_b")
+    if calib is None:
+        return scored
+    cal = spark.createDataFrame(
+        [(t, float(c[0]), float(c[1]), float(c[2])) for t, c in calib.items()],
+        "MODEL_NAME string, _c0 double, _c1 double, MEAN double",
+    )
+    return (
+        scored.join(F.broadcast(cal), "MODEL_NAME", "left")
+        .withColumn("ADJ", F.col("_c0") + (F.lit(1.0) + F.col("_c1")) * F.col(out))
+        .drop("_c0", "_c1")
+    )
 
 
 def train_target_models(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -171,7 +201,7 @@ def train_target_models(spark: SparkSession, root: str, out_path: str | None = N
         alpha = min(cv, key=lambda r: r[1])[0]
         models[t] = tr.fit_elastic_net(_train_total(folds), alpha, 0.0)[0]
     used = train.unionByName(test)
-    scored = used.withColumn("PRED", _case(models, lambda m: m.column()))
+    scored = _with_model(used, models)
     resid = F.col("y") - F.col("PRED")
     tr_rows = scored.filter(F.col("SPLIT") == "train")
     cal = tr_rows.groupBy("MODEL_NAME").agg(
@@ -182,9 +212,7 @@ def train_target_models(spark: SparkSession, root: str, out_path: str | None = N
     for r in cal:
         b1 = r["c"] / r["v"] if r["v"] and r["v"] > 0 else 0.0
         calib[r["MODEL_NAME"]] = (r["mr"] - b1 * r["mp"], b1, r["ybar"])
-    adj = _case(calib, lambda c: F.lit(c[0]) + (F.lit(1.0) + F.lit(c[1])) * F.col("PRED"))
-    mean = _case(calib, lambda c: F.lit(c[2]))
-    err = scored.withColumns({"ADJ": adj, "MEAN": mean}).filter(F.col("SPLIT") == "test").groupBy("MODEL_NAME").agg(
+    err = _with_model(used, models, calib).filter(F.col("SPLIT") == "test").groupBy("MODEL_NAME").agg(
         F.sqrt(F.avg((F.col("y") - F.col("ADJ")) ** 2)).alias("adj"),
         F.sqrt(F.avg((F.col("y") - F.col("MEAN")) ** 2)).alias("base"),
     ).collect()
@@ -193,9 +221,7 @@ def train_target_models(spark: SparkSession, root: str, out_path: str | None = N
         if r["adj"] is not None and r["base"] is not None and r["adj"] > r["base"]:
             models[t] = tr.Linear(calib[t][2], tuple([0.0] * len(models[t].b)))
             calib[t] = (0.0, 0.0, calib[t][2])
-    scored = used.withColumn("PRED", _case(models, lambda m: m.column())).withColumn(
-        "ADJ", _case(calib, lambda c: F.lit(c[0]) + (F.lit(1.0) + F.lit(c[1])) * F.col("PRED"))
-    )
+    scored = _with_model(used, models, calib).drop("MEAN")
     summary = scored.groupBy("MODEL_NAME").agg(
         F.count(F.lit(1)).alias("N_PLOTS"),
         F.percentile("y", F.lit(0.95)).alias("Q95"),
@@ -242,30 +268,34 @@ def stacked_ensemble(spark: SparkSession, root: str) -> DataFrame:
                 copies[(t, name, k)] = tr.ESTIMATORS[name](total - folds[k])
     targets = sorted(stats)
     folds_of = {t: sorted(f for f in stats[t] if f >= 0) for t in targets}
-
-    def oof(name):
-        expr = None
-        for t in targets:
-            for k in folds_of[t]:
-                cond = (F.col("MODEL_NAME") == t) & (F.col("FOLD") == k)
-                c = copies[(t, name, k)].column()
-                expr = F.when(cond, c) if expr is None else expr.when(cond, c)
-        return expr
-
-    def averaged(name):
-        expr = None
-        for t in targets:
-            ks = folds_of[t]
-            avg = sum((copies[(t, name, k)].column() for k in ks), F.lit(0.0)) / F.lit(float(len(ks)))
-            expr = F.when(F.col("MODEL_NAME") == t, avg) if expr is None else expr.when(F.col("MODEL_NAME") == t, avg)
-        return expr
-
-    meta_in = train.select("MODEL_NAME", "y", F.array(*[oof(n) for n in BASE_MODELS]).alias("x"))
+    # Out-of-fold inputs: the fold's copies of the five base models, applied
+    # through a broadcast table keyed by target and fold.
+    fold_rows = [
+        (t, k, [float(copies[(t, n, k)].b0) for n in BASE_MODELS],
+         [[float(v) for v in copies[(t, n, k)].b] for n in BASE_MODELS])
+        for t in targets for k in folds_of[t]
+    ]
+    fold_coefs = _coefficient_table(spark, fold_rows, "MODEL_NAME string, FOLD int")
+    meta_in = (
+        train.join(F.broadcast(fold_coefs), ["MODEL_NAME", "FOLD"], "inner")
+        .select("MODEL_NAME", "y", _linear_outputs().alias("x"))
+    )
     meta_stats = tr.gram_stats(meta_in, ["MODEL_NAME"])
     meta = {t[0]: tr.fit_elastic_net(m, 1e-3, 0.0)[0] for t, m in meta_stats.items()}
+    # The mean of a base model's fold copies is itself linear: average the
+    # coefficients, then apply the five averaged models and the meta-model.
+    avg_rows = []
+    for t in targets:
+        ks = folds_of[t]
+        b0s, bs = [], []
+        for n in BASE_MODELS:
+            b0s.append(float(sum(copies[(t, n, k)].b0 for k in ks) / len(ks)))
+            bs.append([float(v) for v in np.mean([copies[(t, n, k)].b for k in ks], axis=0)])
+        avg_rows.append((t, b0s, bs))
+    avg_coefs = _coefficient_table(spark, avg_rows, "MODEL_NAME string")
     used = train.drop("FOLD").unionByName(test.drop("FOLD"))
-    base = used.withColumn("x", F.array(*[averaged(n) for n in BASE_MODELS]))
-    out = base.withColumn("PRED", _case(meta, lambda m: m.column()))
+    base = used.join(F.broadcast(avg_coefs), "MODEL_NAME", "inner").withColumn("x", _linear_outputs()).drop("_b0", "_b")
+    out = _with_model(base, meta)
     return out.select("PLOT_ID", "MODEL_NAME", "SPLIT", "PRED")
 
 
