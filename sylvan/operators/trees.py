@@ -74,6 +74,17 @@ def group_sums(expanded: DataFrame) -> DataFrame:
     )
 
 
+def stem_count_aggs() -> list[Column]:
+    """``TOTAL_TREES`` and ``MERCH_TREES`` over trees with gross volume, NULL
+    for a hex without such a tree (for use in a fused per-hex aggregation)."""
+    has = F.col("GROSS_VOL") > 0
+    n = F.count(F.when(has, F.lit(1)))
+    return [
+        F.when(n > 0, n).alias("TOTAL_TREES"),
+        F.when(n > 0, F.sum(F.when(has, F.col("MERCH_TREES"))).cast("long")).alias("MERCH_TREES"),
+    ]
+
+
 def stem_counts(expanded: DataFrame) -> DataFrame:
     """Counts of all and of merchantable trees with gross volume, any species."""
     return (
@@ -87,13 +98,17 @@ def stem_counts(expanded: DataFrame) -> DataFrame:
     )
 
 
+def tree_average_aggs(prefix: str = "") -> list[Column]:
+    return [
+        F.avg("LOC_DENSTY").alias(f"{prefix}LOC_DENSTY"),
+        F.avg("AVG_TR_HGT").alias(f"{prefix}AVG_TR_HGT"),
+        F.avg("DBH").alias(f"{prefix}DBH"),
+    ]
+
+
 def tree_averages(trees: DataFrame) -> DataFrame:
     """Means of local density, neighbourhood height and diameter over all trees."""
-    return trees.groupBy("HEXID").agg(
-        F.avg("LOC_DENSTY").alias("LOC_DENSTY"),
-        F.avg("AVG_TR_HGT").alias("AVG_TR_HGT"),
-        F.avg("DBH").alias("DBH"),
-    )
+    return trees.groupBy("HEXID").agg(*tree_average_aggs())
 
 
 # Exact decimal type for order-independent sums of small fractions.
@@ -189,13 +204,17 @@ def tallest_trees(trees: DataFrame, summary: DataFrame, n: int, min_height: floa
 
 def height_stats(expanded: DataFrame) -> DataFrame:
     """Max and mean height over all trees; min and range over trees with volume."""
+    return expanded.groupBy("HEXID").agg(*height_stat_aggs())
+
+
+def height_stat_aggs() -> list[Column]:
     vol_h = F.when(F.col("GROSS_VOL") > 0, F.col("HEIGHT"))
-    return expanded.groupBy("HEXID").agg(
+    return [
         F.max("HEIGHT").alias("MaxHt"),
         F.avg("HEIGHT").alias("AvgHt"),
         F.min(vol_h).alias("MinHt"),
         (F.max(vol_h) - F.min(vol_h)).alias("Height_Range"),
-    )
+    ]
 
 
 def height_quantiles(trees: DataFrame) -> DataFrame:
@@ -204,10 +223,12 @@ def height_quantiles(trees: DataFrame) -> DataFrame:
     The exact percentile keeps one counter per distinct height, so its state is
     bounded by the measurement resolution, not the number of trees.
     """
+    return trees.groupBy("HEXID").agg(*height_quantile_aggs())
+
+
+def height_quantile_aggs() -> list[Column]:
     q = F.percentile(F.col("HEIGHT"), F.array(F.lit(0.33), F.lit(0.66)))
-    return trees.groupBy("HEXID").agg(q.alias("q")).select(
-        "HEXID", F.col("q")[0].alias("QT_3"), F.col("q")[1].alias("QT_6")
-    )
+    return [q[0].alias("QT_3"), q[1].alias("QT_6")]
 
 
 def layer_leading_species(trees: DataFrame) -> DataFrame:
@@ -241,17 +262,23 @@ def _share(part: Column, total: Column) -> Column:
 
 def species_cover_share(trees: DataFrame, species=SPECIES_ORDER) -> DataFrame:
     """``{sp}_cc_percent``: each species' fraction of the hex's summed crown area."""
+    return trees.groupBy("HEXID").agg(*cover_share_aggs(species))
+
+
+def cover_share_aggs(species=SPECIES_ORDER) -> list[Column]:
     total = F.sum("CANOPYAREA")
     parts = {
         sp: F.sum(F.when(F.col("species") == sp, F.col("CANOPYAREA")).otherwise(0.0)) for sp in species
     }
-    return trees.groupBy("HEXID").agg(
-        *[_share(p, total).alias(f"{sp}_cc_percent") for sp, p in parts.items()]
-    )
+    return [_share(p, total).alias(f"{sp}_cc_percent") for sp, p in parts.items()]
 
 
 def merch_cover_share(expanded: DataFrame, species=LIVE_SPECIES) -> DataFrame:
     """``{sp}_merch_cc_percent`` over merchantable trees; all NULL without any."""
+    return expanded.groupBy("HEXID").agg(*merch_cover_aggs(species))
+
+
+def merch_cover_aggs(species=LIVE_SPECIES) -> list[Column]:
     is_m = F.col("MERCH_TREES") == 1
     total = F.sum(F.when(is_m, F.col("CANOPYAREA")).otherwise(0.0))
     n_merch = F.sum(F.col("MERCH_TREES"))
@@ -259,11 +286,15 @@ def merch_cover_share(expanded: DataFrame, species=LIVE_SPECIES) -> DataFrame:
     for sp in species:
         part = F.sum(F.when(is_m & (F.col("species") == sp), F.col("CANOPYAREA")).otherwise(0.0))
         cols.append(F.when(n_merch > 0, _share(part, total)).alias(f"{sp}_merch_cc_percent"))
-    return expanded.groupBy("HEXID").agg(*cols)
+    return cols
 
 
 def species_loss_factor(expanded: DataFrame, species=LIVE_SPECIES) -> DataFrame:
     """``{sp}_DWB = 1 - sum(NMVOL_ha) / sum(GMVOL_ha)`` over merchantable trees."""
+    return expanded.groupBy("HEXID").agg(*loss_factor_aggs(species))
+
+
+def loss_factor_aggs(species=LIVE_SPECIES) -> list[Column]:
     is_m = F.col("MERCH_TREES") == 1
     n_merch = F.sum(F.col("MERCH_TREES"))
     cols = []
@@ -274,4 +305,4 @@ def species_loss_factor(expanded: DataFrame, species=LIVE_SPECIES) -> DataFrame:
         gross = F.sum(F.when(hit, F.col("GMVOL_ha")).otherwise(0.0))
         dwb = F.when(n_sp == 0, F.lit(0.0)).when(gross != 0, F.lit(1.0) - net / gross)
         cols.append(F.when(n_merch > 0, dwb).alias(f"{sp}_DWB"))
-    return expanded.groupBy("HEXID").agg(*cols)
+    return cols

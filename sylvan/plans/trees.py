@@ -143,16 +143,29 @@ def height_class(spark: SparkSession, root: str) -> DataFrame:
 def hex_tree_rollup(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per hex with every tree rollup.
 
-    The cleaned trees are materialised once (a checkpoint in the shared folder)
-    and each rollup is an aggregation keyed by ``HEXID``; the joins of the
-    rollups are between per-hex results of equal grain.
+    The cleaned trees are materialised once (a checkpoint in the shared
+    folder).  Every per-hex statistic that is a plain aggregate (heights,
+    quantiles, crown shares, loss factors, counts, means) is one fused
+    partial-then-final aggregation, so the trees are shuffled once for all of
+    them; the group sums, top heights and layer leaders, which need another
+    grouping or a window, are joined to it on the hex key.
     """
     from sylvan.session import shared_dir
 
     shared_dir(spark)
     trees = load_trees(spark, root).checkpoint()
     expanded = ops.expand_trees(trees)
-    base = trees.groupBy("HEXID").agg(F.max("GRID").alias("GRID"), F.count(F.lit(1)).alias("N_TREES"))
+    fused = expanded.groupBy("HEXID").agg(
+        F.max("GRID").alias("GRID"),
+        F.count(F.lit(1)).alias("N_TREES"),
+        *ops.height_stat_aggs(),
+        *ops.height_quantile_aggs(),
+        *ops.cover_share_aggs(),
+        *ops.merch_cover_aggs(),
+        *ops.loss_factor_aggs(),
+        *ops.stem_count_aggs(),
+        *ops.tree_average_aggs(prefix="AVG_"),
+    )
     sums = ops.group_sums(expanded)
     wide_sums = sums.groupBy("HEXID").pivot("grp", ["con", "dec", "dead"]).agg(
         *[F.first(out).alias(out) for out, _ in ops.GROUP_SUM_COLUMNS]
@@ -160,22 +173,13 @@ def hex_tree_rollup(spark: SparkSession, root: str) -> DataFrame:
     tops = ops.top_height(trees).groupBy("HEXID").pivot("grp", ["all", "con", "dec"]).agg(
         F.first("TOP_HEIGHT")
     ).withColumnsRenamed({"all": "TOP_HEIGHT", "con": "CON_TOP_HEIGHT", "dec": "DEC_TOP_HEIGHT"})
-    parts = [
-        ops.height_stats(expanded),
-        ops.height_quantiles(trees),
-        ops.layer_leading_species(trees),
-        ops.species_cover_share(trees),
-        ops.merch_cover_share(expanded),
-        ops.species_loss_factor(expanded),
-        ops.stem_counts(expanded).drop("GRID"),
-        ops.tree_averages(trees).withColumnsRenamed(
-            {"LOC_DENSTY": "AVG_LOC_DENSTY", "AVG_TR_HGT": "AVG_AVG_TR_HGT", "DBH": "AVG_DBH"}
-        ),
-        wide_sums,
-        tops,
-    ]
-    out = base
-    for p in parts:
+    out = fused.select(
+        "HEXID", "GRID", "N_TREES", "MaxHt", "AvgHt", "MinHt", "Height_Range", "QT_3", "QT_6",
+        *[c for c in fused.columns if c.endswith(("_cc_percent", "_DWB"))],
+        "TOTAL_TREES", "MERCH_TREES", "AVG_LOC_DENSTY", "AVG_AVG_TR_HGT", "AVG_DBH",
+    )
+    out = out.join(ops.layer_leading_species(trees), "HEXID", "left")
+    for p in (wide_sums, tops):
         out = out.join(p, "HEXID", "left")
     return out
 
