@@ -31,10 +31,21 @@ def _prepared(spark: SparkSession, root: str):
     return plots, preds, tr.long_plots(plots, preds)
 
 
+def split_complete_plots(spark: SparkSession, long: DataFrame) -> DataFrame:
+    """The train/test split of the plots that have every predictor.
+
+    Incomplete plots go first, so bins and shares are those of the plots that
+    are used.  The split is written once, as every fit and error reads it.
+    """
+    split = tr.stratified_split(tr.quantile_bins(long.filter("complete")), seed=SPLIT_SEED)
+    path = run_dir(spark, "plot_split")
+    split.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _split(spark: SparkSession, root: str):
     plots, preds, long = _prepared(spark, root)
-    split = tr.stratified_split(tr.quantile_bins(long), seed=SPLIT_SEED)
-    return plots, preds, split
+    return plots, preds, split_complete_plots(spark, long)
 
 
 def target_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -64,15 +75,15 @@ def quantile_bins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
-    _, _, split = _split(spark, root)
+    _, _, long = _prepared(spark, root)
+    split = tr.stratified_split(tr.quantile_bins(long), seed=SPLIT_SEED)
     return split.select("PLOT_ID", "MODEL_NAME", "BIN", "SPLIT")
 
 
 def _fold_stats(split: DataFrame):
     """Gram matrices per target: train folds 0..4 and the test split (-1)."""
-    used = split.filter(F.col("complete"))
-    train = tr.assign_folds(used, seed=FOLD_SEED, where=F.col("SPLIT") == "train")
-    test = used.filter(F.col("SPLIT") == "test").withColumn("FOLD", F.lit(-1))
+    train = tr.assign_folds(split, seed=FOLD_SEED, where=F.col("SPLIT") == "train")
+    test = split.filter(F.col("SPLIT") == "test").withColumn("FOLD", F.lit(-1))
     stats = tr.gram_stats(train.unionByName(test), ["MODEL_NAME", "FOLD"])
     by_target: dict = {}
     for (t, fold), m in stats.items():
@@ -188,8 +199,9 @@ def train_target_models(spark: SparkSession, root: str, out_path: str | None = N
 
     The penalty comes from 5-fold CV on the training plots; the residual line of
     ``label - prediction`` on prediction over the training plots gives the
-    calibration.  A target whose calibrated test error would exceed that of the
-    training mean is published as the mean model.  Coefficients (in the
+    calibration.  A target whose predictors don't beat the training mean in that
+    cross-validation is published as the mean model; test plots decide nothing,
+    so the reported error is a held-out one.  Coefficients (in the
     published term format), calibration rows and calibrated predictions for all
     used plots are written under ``out_path``.
     """
@@ -198,8 +210,10 @@ def train_target_models(spark: SparkSession, root: str, out_path: str | None = N
     models = {}
     for t, folds in stats.items():
         cv = [(a, sum(v for _, v in _cv(folds, lambda m, a=a: tr.fit_elastic_net(m, a, 0.0)[0]))) for a in RIDGE_GRID]
-        alpha = min(cv, key=lambda r: r[1])[0]
-        models[t] = tr.fit_elastic_net(_train_total(folds), alpha, 0.0)[0]
+        alpha, error = min(cv, key=lambda r: r[1])
+        of_mean = sum(v for _, v in _cv(folds, tr.fit_mean))
+        total = _train_total(folds)
+        models[t] = tr.fit_elastic_net(total, alpha, 0.0)[0] if error < of_mean else tr.fit_mean(total)
     used = train.unionByName(test)
     scored = _with_model(used, models)
     resid = F.col("y") - F.col("PRED")
@@ -212,15 +226,6 @@ def train_target_models(spark: SparkSession, root: str, out_path: str | None = N
     for r in cal:
         b1 = r["c"] / r["v"] if r["v"] and r["v"] > 0 else 0.0
         calib[r["MODEL_NAME"]] = (r["mr"] - b1 * r["mp"], b1, r["ybar"])
-    err = _with_model(used, models, calib).filter(F.col("SPLIT") == "test").groupBy("MODEL_NAME").agg(
-        F.sqrt(F.avg((F.col("y") - F.col("ADJ")) ** 2)).alias("adj"),
-        F.sqrt(F.avg((F.col("y") - F.col("MEAN")) ** 2)).alias("base"),
-    ).collect()
-    for r in err:
-        t = r["MODEL_NAME"]
-        if r["adj"] is not None and r["base"] is not None and r["adj"] > r["base"]:
-            models[t] = tr.Linear(calib[t][2], tuple([0.0] * len(models[t].b)))
-            calib[t] = (0.0, 0.0, calib[t][2])
     scored = _with_model(used, models, calib).drop("MEAN")
     summary = scored.groupBy("MODEL_NAME").agg(
         F.count(F.lit(1)).alias("N_PLOTS"),
