@@ -75,6 +75,9 @@ def assemble_group_inputs(group_summary: DataFrame, predictions: DataFrame, comp
     return df.withColumn("MERCH_TREES", F.col("MSPH") / F.lit(float(multiplier)))
 
 
+ESTIMATES = ("gross", "density", "stems", "ba", "mvol", "nvol", "mdens", "mstems", "mba", "spm3")
+
+
 def select_estimates(inputs: DataFrame, rules=RULES) -> DataFrame:
     """Modelled or observed estimates through three gates (model, merch, plausible).
 
@@ -133,7 +136,10 @@ def select_estimates(inputs: DataFrame, rules=RULES) -> DataFrame:
                 .otherwise(F.lit(0.0))
             ),
         }
-    ).withColumn("zero_divisor", ~full & (F.col("mvol") == 0) & (F.col("mdens") != 0))
+    ).withColumns(
+        {c: F.when(F.col("nTrees_g") > 0, F.col(c)) for c in ESTIMATES}
+        | {"zero_divisor": F.coalesce((F.col("nTrees_g") > 0) & ~full & (F.col("mvol") == 0) & (F.col("mdens") != 0), F.lit(False))}
+    )
 
 
 def repair_total(total: Column, merch: Column, observed_merch: Column, ratio: Column, cap: float, gap: float) -> Column:

@@ -203,8 +203,17 @@ def reconcile_tables(spark: SparkSession, root: str) -> dict:
     ).withColumn("_listed", F.lit(True))
     long2 = long.join(upd, ["HEXID", "grp"], "left")
     changes = {}
-    for c in ("SPH_GT_5m", "STEM_GT_5m", "MERCH_SPH", "MERCH_STEM", "QMD"):
+    for c in ("SPH_GT_5m", "STEM_GT_5m", "MERCH_SPH", "QMD"):
         changes[c] = F.when(F.col("_listed"), F.col(f"new_{c}")).otherwise(F.col(c))
+    # A list denser than the merchantable density leaves the merchantable stems alone.
+    reset = F.col("_listed") & (F.col("MERCH_SPH") > 0) & (F.col("new_SPH_GT_5m") <= F.col("MERCH_SPH"))
+    changes["MERCH_STEM"] = F.when(reset, F.col("new_MERCH_STEM")).otherwise(F.col("MERCH_STEM"))
+    changes["ZERO_DIVISOR"] = F.concat_ws(
+        ", ",
+        F.when(F.col("zero_divisor"), "merchantable volume"),
+        F.when(reset & (F.col("SPH_GT_5m") == 0), "density before the tree list"),
+        F.when((F.col("BA_HA") > 0) & (F.when(F.col("_listed"), F.col("new_SPH_GT_5m")).otherwise(F.col("SPH_GT_5m")) == 0), "density"),
+    )
     for c in ("NET_VOL_TREE", "STEM_PER_M3"):
         changes[c] = F.coalesce(F.col(f"new_{c}"), F.col(c))
     long2 = long2.withColumns(changes)
@@ -213,14 +222,14 @@ def reconcile_tables(spark: SparkSession, root: str) -> dict:
     long2 = long2.join(lorey.select("HEXID", "grp", "AV_DIAM", "LOREY_HT"), ["HEXID", "grp"], "left").fillna(
         0.0, subset=["AV_DIAM", "LOREY_HT"]
     )
-    attrs = list(inv.GROUP_ATTRIBUTES) + ["AV_DIAM", "LOREY_HT"]
+    attrs = list(inv.GROUP_ATTRIBUTES) + ["AV_DIAM", "LOREY_HT", "ZERO_DIVISOR"]
     new_wide = inv.widen_groups(long2, attrs)
     base = wide.drop(*[c for c in new_wide.columns if c != "HEXID"])
     out = inv.refresh_totals(base.join(new_wide, "HEXID", "left"))
     stand = tl.stand_lorey_height(lorey, out.select("HEXID", "TOTAL_SPH_GT_5m"))
     out = out.join(stand.select("HEXID", "LOREY_HT"), "HEXID", "left")
     wide_classes = tl.pivot_height_classes(scaled)
-    return {"wide": out, "classes": wide_classes, "scaled": scaled, "lorey": lorey, "stand": stand,
+    return {"before": long, "wide": out, "classes": wide_classes, "scaled": scaled, "lorey": lorey, "stand": stand,
             "chosen": classes, "observed": observed}
 
 

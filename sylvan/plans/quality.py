@@ -69,32 +69,21 @@ def violation_flags(wide: DataFrame) -> DataFrame:
     ``wide`` is the reconciled inventory with ``in_summary``.  Rules: species
     percentages that do not sum to 100, a missing stand type, a stand Lorey
     height outside the two groups' values, and values left at 0 because their
-    divisor was 0 (diameter from zero density, tree volume from zero merchantable
-    volume, dead share from a fully dead stand).
+    divisor was 0; the detail names the divisors, as the jobs that met them
+    recorded.
     """
     pct_sum = sum((F.coalesce(F.col(f"{sp}_pct"), F.lit(0)) for sp in SPECIES_ORDER), F.lit(0))
     inside = F.coalesce(F.col("in_summary"), F.lit(False))
     con, dec, stand = F.col("CON_LOREY_HT"), F.col("DEC_LOREY_HT"), F.col("LOREY_HT")
     both = (con > 0) & (dec > 0)
     lo, hi = F.least(con, dec), F.greatest(con, dec)
-    dead_pct = F.coalesce(F.col("dp_pct"), F.lit(0)) + F.coalesce(F.col("sn_pct"), F.lit(0))
-
-    def zero_div(prefix: str) -> list[tuple[str, Column, Column]]:
-        return [
-            (f"{prefix}zero_density_qmd", (F.col(f"{prefix}BA_HA") > 0) & (F.col(f"{prefix}SPH_GT_5m") <= 0),
-             F.format_string("BA_HA=%s", F.col(f"{prefix}BA_HA"))),
-            (f"{prefix}zero_volume_tree", (F.col(f"{prefix}MERCH_SPH") > 0) & (F.col(f"{prefix}GMVOL_PRED_HA") <= 0),
-             F.format_string("MERCH_SPH=%s", F.col(f"{prefix}MERCH_SPH"))),
-        ]
 
     rules = [
         ("pct_sum", inside & (pct_sum != 100), F.format_string("sum=%d", pct_sum)),
         ("no_stand_type", inside & F.col("STAND_TYPE").isNull(), F.lit("")),
         ("lorey_outside", both & ((stand < lo) | (stand > hi)),
          F.format_string("stand=%s con=%s dec=%s", stand, con, dec)),
-        ("all_dead_divisor", inside & (dead_pct >= 100), F.format_string("dead=%d", dead_pct)),
-        *zero_div("CON_"),
-        *zero_div("DEC_"),
+        *[(f"{g}_zero_divisor", F.col(f"{g}_ZERO_DIVISOR") != "", F.col(f"{g}_ZERO_DIVISOR")) for g in ("CON", "DEC")],
     ]
     flags = F.filter(
         F.array(*[F.when(cond, F.struct(F.lit(n).alias("rule"), d.cast("string").alias("detail")))

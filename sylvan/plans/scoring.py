@@ -41,7 +41,8 @@ def score_hex_targets(spark: SparkSession, root: str, out_path: str | None = Non
     scored, _ = hex_predictions(spark, root)
     path = out_path or run_dir(spark, "hex_predictions")
     sinks.write_tiles(scored, path)
-    return sinks.read_tiles(spark, path).select("HEXID", "GRID", *PRED_COLUMNS)
+    schema = "HEXID string, " + ", ".join(f"{c} double" for c in PRED_COLUMNS) + ", GRID string"
+    return sinks.read_tiles(spark, path, schema=schema).select("HEXID", "GRID", *PRED_COLUMNS)
 
 
 def skipped_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -50,26 +51,30 @@ def skipped_targets(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(skipped, "target string, reason string")
 
 
+TREELIST_INPUTS = {
+    "SPH_con": "CON_SPH_GT_5m",
+    "BPH_con": "CON_BA_HA",
+    "SPH_dec": "DEC_SPH_GT_5m",
+    "BPH_dec": "DEC_BA_HA",
+}
+
+
+def align_predictions(features: DataFrame, scored: DataFrame) -> DataFrame:
+    """``features`` with every prediction of ``scored`` under its target's name.
+
+    A prediction takes the place of an observed column of the same name, and
+    the densities and basal areas of :data:`TREELIST_INPUTS` take the place of
+    the compiled ones.
+    """
+    predicted = scored.select("HEXID", *[F.col(c).alias(c.removeprefix("PRED_")) for c in PRED_COLUMNS])
+    kept = [c for c in features.columns if c == "HEXID" or c not in TREELIST_INPUTS and c not in predicted.columns]
+    joined = features.select(*[F.col(f"`{c}`") for c in kept]).join(predicted, "HEXID")
+    return joined.withColumns({name: F.col(target) for name, target in TREELIST_INPUTS.items()})
+
+
 def align_treelist_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Tree-list model inputs: the hex features with ``SPH_con``, ``BPH_con``,
-    ``SPH_dec``, ``BPH_dec`` replaced by the hex models' density and basal area
-    (prediction columns with the ``PRED_`` prefix stripped)."""
-    scored, _ = hex_predictions(spark, root)
-    stripped = scored.select("HEXID", *[F.col(c).alias(c[len("PRED_"):]) for c in PRED_COLUMNS])
-    base = fe.prepare_features(read_table(spark, root, "hex_metrics"), read_table(spark, root, "hex_covariates"))
-    replace = {
-        "SPH_con": "CON_SPH_GT_5m",
-        "BPH_con": "CON_BA_HA",
-        "SPH_dec": "DEC_SPH_GT_5m",
-        "BPH_dec": "DEC_BA_HA",
-    }
-    keep = [c for c in base.columns if c not in replace and c not in stripped.columns or c == "HEXID"]
-    joined = base.select(*[F.col(f"`{c}`") for c in keep]).join(stripped, "HEXID", "inner")
-    return joined.select(
-        *[F.col(f"`{c}`") for c in keep if c != "HEXID"],
-        "HEXID",
-        *[F.col(src).alias(dst) for dst, src in replace.items()],
-    )
+    """Inputs of the tree-list models: the hex features with the hex models' predictions in place."""
+    return align_predictions(prepare_features(spark, root), hex_predictions(spark, root)[0])
 
 
 def quadratic_mean_diameter(spark: SparkSession, root: str) -> DataFrame:

@@ -77,9 +77,11 @@ def tallest_trees(spark: SparkSession, root: str) -> DataFrame:
         ),
     )
     summary = (
-        ops.top_height(trees, by_group=False).select("HEXID", "TOP_HEIGHT")
+        read_table(spark, root, "hex_cells").select("HEXID").distinct()
+        .join(ops.top_height(trees, by_group=False).select("HEXID", "TOP_HEIGHT"), "HEXID", "left")
         .join(ops.stem_counts(expanded).select("HEXID", "TOTAL_TREES"), "HEXID", "left")
         .join(density, "HEXID", "left")
+        .fillna(0, subset=["TOTAL_TREES"])
     )
     kept = ops.tallest_trees(
         trees.select("tree_id", "HEXID", "GRID", "species", "HEIGHT", "DBH"), summary,

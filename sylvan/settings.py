@@ -18,9 +18,6 @@ DEAD = ("dp", "sn")
 # Species that can carry merchantable volume: the eight live codes.
 LIVE_SPECIES = ("aw", "bw", "pb", "lt", "sb", "sw", "pl", "fb")
 
-# Live groups as (grp, suffix of compiled columns, prefix of output columns).
-GROUPS = (("con", "_con", "CON_"), ("dec", "_dec", "DEC_"))
-
 # The 12 hex targets: group prefix x measure.
 TARGET_MEASURES = (
     "GVOL_PRED_HA",
@@ -47,7 +44,6 @@ FEATURE_ALIASES = (
 QMD_CONSTANT = 0.0000785
 
 # Height classes: [5,6], then right-closed 2 m classes up to (48,50].
-HEIGHT_CLASS_MIN = 5.0
 HEIGHT_CLASS_MAX = 50.0
 
 

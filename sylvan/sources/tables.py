@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.functions.columns import clean_double, zero_if_null
+from sylvan.functions.columns import zero_if_null
 
 TREE_MEASURES = (
     "HEIGHT",
@@ -35,8 +35,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def unique_trees(raw: DataFrame) -> DataFrame:
-    """One row per ``tree_id``: rows sharing a tree id are exact copies."""
-    return raw.dropDuplicates(["tree_id"])
+    """One row per ``tree_id``: rows sharing a tree id are exact copies.
+
+    Copies lie in one hex, so they are dropped within the partitioning by hex,
+    which every later summary of a hex uses again.
+    """
+    return raw.repartition("HEXID").dropDuplicates(["HEXID", "tree_id"])
 
 
 def clean_trees(raw: DataFrame) -> DataFrame:
@@ -55,11 +59,3 @@ def clean_trees(raw: DataFrame) -> DataFrame:
     cols += [zero_if_null(m).alias(m) for m in TREE_MEASURES if m in raw.columns]
     return trees.select(*cols)
 
-
-def nan_to_null(df: DataFrame, columns=None) -> DataFrame:
-    """Turn NaN into NULL in the given (default: all double) columns."""
-    doubles = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
-    targets = set(columns or doubles)
-    return df.select(
-        *[clean_double(c).alias(c) if c in targets else F.col(c) for c in df.columns]
-    )
