@@ -51,8 +51,8 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score every document with a model learned outside the held-out fifth of ids."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    known = labelled_texts(documents, read_table(spark, root, "labels"), "toxic").where(fold(F.col("doc_id"), 5) != 0)
-    scored = score_toxicity(documents, fit_toxicity(known))
+    labels = read_table(spark, root, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    scored = score_toxicity(documents, fit_toxicity(labelled_texts(documents, labels, "toxic")))
     return scored.select(
         "doc_id", F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_sentence")

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sylvan.session import run_dir
+
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"[.!?\n]+")
 
@@ -149,8 +151,18 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """(doc_id, text, label) of documents with one known label; ids with conflicting labels are left out."""
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_docs: int = 20_000) -> DataFrame:
+    """(doc_id, text, label) of about ``max_docs`` documents with one known label, drawn evenly by a hash of their ids.
+
+    Ids with conflicting labels are left out.  As the ids drawn are few, they
+    are broadcast to the documents, whose texts stay where they are; the texts
+    found are written once, since a fit reads them several times.
+    """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(
-        F.min(label).alias(label), F.max(label).alias("other")).where(F.col(label) == F.col("other"))
-    return documents.select("doc_id", "text").join(known.select("doc_id", label), "doc_id")
+        F.min(label).alias(label), F.max(label).alias("other")).where(F.col(label) == F.col("other")).select("doc_id", label)
+    n = known.count()
+    if n > max_docs:
+        known = known.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * max_docs / n))
+    path = run_dir(documents.sparkSession, "labelled_texts")
+    documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
