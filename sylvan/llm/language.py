@@ -24,27 +24,31 @@ UNKNOWN = "und"
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language of words, and of n-grams by their length."""
+    """Log frequencies by language: a row of ``scores`` for each known word and n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
+    scores: np.ndarray
     longest: int
 
-    def word_scores(self, word: str) -> np.ndarray:
+    def rows_of(self, word: str) -> list[int]:
+        """The rows whose mean scores ``word``: its own, or those of its longest known n-grams."""
         known = self.words.get(word)
         if known is not None:
-            return known
+            return [known]
         marked = f"<{word}>"
         for n in range(min(self.longest, len(marked)), 0, -1):
             found = [g for i in range(len(marked) - n + 1) if (g := self.grams.get(marked[i : i + n])) is not None]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return found
+        return [len(self.scores) - 1]  # nothing is known: no language gains
 
 
-def _log_shares(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, np.ndarray]:
-    return {k: np.log((c + 0.1) / (totals + 1.0)) for k, c in counts.items()}
+def _log_shares(counts: list[Counter]) -> tuple[list[str], np.ndarray]:
+    names = sorted(set().union(*counts))
+    table = np.array([[c[k] for c in counts] for k in names], float).reshape(len(names), len(counts))
+    return names, np.log((table + 0.1) / (table.sum(axis=0) + 1.0))
 
 
 def fit_languages(labelled: DataFrame, max_docs: int = 20_000, max_words: int = 200_000, longest: int = 4) -> LanguageModel:
@@ -70,23 +74,25 @@ def fit_languages(labelled: DataFrame, max_docs: int = 20_000, max_words: int =
     counted = rows.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "lang", "word").limit(max_words).collect()
     languages = sorted({r["lang"] for r in top})
-    at = {lang: i for i, lang in enumerate(languages)}
-    words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    totals = np.zeros(len(languages))
-    by_length = np.zeros((longest + 1, len(languages)))
+    words = {lang: Counter() for lang in languages}
+    grams = [{lang: Counter() for lang in languages} for _ in range(longest + 1)]
     for r in top:
-        i, k, marked = at[r["lang"]], r["n"], f"<{r['word']}>"
-        words[r["word"]][i] += k
-        totals[i] += k
+        lang, k, marked = r["lang"], r["n"], f"<{r['word']}>"
+        words[lang][r["word"]] += k
         for n in range(1, min(longest, len(marked)) + 1):
+            own = grams[n][lang]
             for j in range(len(marked) - n + 1):
-                grams[marked[j : j + n]][i] += k
-                by_length[n, i] += k
-    shares = {}
+                own[marked[j : j + n]] += k
+    if not languages:
+        return LanguageModel([], {}, {}, np.zeros((1, 0)), longest)
+    known, scores = _log_shares(list(words.values()))
+    parts, names = [scores], []
     for n in range(1, longest + 1):
-        shares |= _log_shares({g: c for g, c in grams.items() if len(g) == n}, by_length[n])
-    return LanguageModel(languages, _log_shares(words, totals), shares, longest)
+        found, scores = _log_shares(list(grams[n].values()))
+        names += found
+        parts.append(scores)
+    table = np.concatenate([*parts, np.zeros((1, len(languages)))])
+    return LanguageModel(languages, {w: i for i, w in enumerate(known)}, {g: i for i, g in enumerate(names, len(known))}, table, longest)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, text: str = "text", max_cached: int = 500_000) -> DataFrame:
@@ -98,20 +104,21 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
     @F.pandas_udf("lang_pred string, score double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         index: dict[str, int] = {}
-        rows: list[np.ndarray] = []
         table = np.zeros((0, len(model.languages)))
         for texts in batches:
             if len(index) > max_cached:
-                index, rows, table = {}, [], table[:0]
-            found = []
+                index, table = {}, table[:0]
+            found, rows, starts = [], [], []
             for t in texts:
                 words = WORD.findall(t.lower()) if t else []
-                for w in set(words) - index.keys():
-                    index[w] = len(rows)
-                    rows.append(model.word_scores(w))
+                for w in [w for w in set(words) if w not in index]:
+                    index[w] = len(index)
+                    starts.append(len(rows))
+                    rows += model.rows_of(w)
                 found.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))
-            if len(rows) > len(table):
-                table = np.concatenate([table, np.array(rows[len(table):])])
+            if rows:
+                size = np.diff([*starts, len(rows)])[:, None]
+                table = np.concatenate([table, np.add.reduceat(model.scores[rows], starts, axis=0) / size])
             names, scores = [], []
             for ids in found:
                 if not len(ids) or not model.languages:
