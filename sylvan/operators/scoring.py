@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 log = logging.getLogger(__name__)
 
@@ -86,10 +87,59 @@ def calibrate_and_cap(raw: Column, observed: Column, cal: Calibration, target: s
     """``p = b0 + b1*y + y``; negative ``p`` falls back to the observed value;
     then capped at ``1.2*MAX`` for names containing upper-case ``CON``, else
     ``2*MAX``.  A NULL stays NULL (a cap is not a value)."""
-    p = F.lit(cal.b0_error) + F.lit(cal.b1_error) * raw + raw
-    p = F.when(p < 0, observed).otherwise(p)
-    cap = (con_factor if "CON" in target else other_factor) * cal.max
-    return F.when(p > F.lit(cap), F.lit(cap)).otherwise(p)
+    p = _observed_if_negative(_calibrated(raw, cal), observed)
+    cap = F.lit(_cap(cal, target, con_factor, other_factor))
+    return F.when(p > cap, cap).otherwise(p)
+
+
+def _calibrated(raw: Column, cal: Calibration) -> Column:
+    return F.lit(cal.b0_error) + F.lit(cal.b1_error) * raw + raw
+
+
+def _observed_if_negative(p: Column, observed: Column) -> Column:
+    return F.when(p < 0, observed).otherwise(p)
+
+
+def _cap(cal: Calibration, target: str, con_factor: float = 1.2, other_factor: float = 2.0) -> float:
+    return (con_factor if "CON" in target else other_factor) * cal.max
+
+
+def skip_reason(name: str, models: dict, calibrations: dict, numeric: set) -> str | None:
+    """Why the model ``name`` cannot score features whose numeric columns are ``numeric``; None if it can."""
+    if name not in calibrations:
+        return "missing calibration"
+    if name not in models:
+        return "missing model terms"
+    missing = {name, *(c for c, _ in models[name].terms)} - numeric
+    return f"missing column {min(missing)}" if missing else None
+
+
+def scoring_report(features: DataFrame, models: dict, calibrations: dict) -> DataFrame:
+    """One row per published model: whether it scores, why not, and what became of its predictions.
+
+    A scored model counts the hexes with a prediction and without one, those
+    whose negative value gave way to the observed one, and those cut to the
+    cap.  All models are counted in one aggregation of the features.
+    """
+    numeric = {f.name for f in features.schema.fields if isinstance(f.dataType, NumericType)}
+    rows, counts = [], []
+    for i, name in enumerate(sorted({*models, *calibrations} - {None})):
+        reason = skip_reason(name, models, calibrations, numeric)
+        found = [F.lit(None).cast("long")] * 4
+        if reason is None:
+            p = _calibrated(linear_prediction(models[name], features.columns), calibrations[name])
+            value = _observed_if_negative(p, F.col(f"`{name}`"))
+            tests = [value.isNotNull(), value.isNull(), p < 0, value > F.lit(_cap(calibrations[name], name))]
+            counts += [F.count_if(t).alias(f"n{i}_{j}") for j, t in enumerate(tests)]
+            found = [F.col(f"n{i}_{j}") for j in range(4)]
+        rows.append(F.struct(
+            F.lit(name).alias("MODEL_NAME"), F.lit("skipped" if reason else "scored").alias("STATUS"),
+            F.lit(reason).cast("string").alias("REASON"),
+            *[c.alias(n) for c, n in zip(found, ("N_PREDICTED", "N_NULL", "N_OBSERVED", "N_CAPPED"))]))
+    if not rows:
+        return features.sparkSession.createDataFrame([], (
+            "MODEL_NAME string, STATUS string, REASON string, N_PREDICTED long, N_NULL long, N_OBSERVED long, N_CAPPED long"))
+    return features.agg(F.count(F.lit(1)).alias("hexes"), *counts).select(F.inline(F.array(*rows)))
 
 
 def score_targets(features: DataFrame, models: dict, calibrations: dict, targets, keys=("HEXID", "GRID")):

@@ -11,7 +11,7 @@ from sylvan.operators import features as fe
 from sylvan.operators import scoring as sc
 from sylvan.plans.treelists import metrics_by_group
 from sylvan.session import run_dir
-from sylvan.settings import HEX_TARGETS
+from sylvan.settings import FEATURE_ALIASES, HEX_TARGETS
 from sylvan.sources import sinks
 from sylvan.sources.tables import read_table
 from sylvan.sources.tiles import manifest_tiles
@@ -45,10 +45,11 @@ def score_hex_targets(spark: SparkSession, root: str, out_path: str | None = Non
     return sinks.read_tiles(spark, path, schema=schema).select("HEXID", "GRID", *PRED_COLUMNS)
 
 
-def skipped_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Targets that cannot be scored, with the reason."""
-    _, skipped = hex_predictions(spark, root)
-    return spark.createDataFrame(skipped, "target string, reason string")
+def scoring_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every published model: scored or skipped and why, with counts of its predictions."""
+    features = fe.scoring_features(read_table(spark, root, "hex_metrics"), read_table(spark, root, "hex_covariates"))
+    models = sc.load_models(read_table(spark, root, "model_terms"))
+    return sc.scoring_report(features, models, sc.load_calibrations(read_table(spark, root, "model_calibration")))
 
 
 TREELIST_INPUTS = {
@@ -325,6 +326,36 @@ wide AS (
 
 SCORE_HEX_TARGETS_SQL = _scored_hex_ctes() + "SELECT * FROM wide"
 
+_ALIASES = ", ".join(f"('{g}_{alias}')" for _, alias in FEATURE_ALIASES for g in ("CON", "DEC"))
+SCORING_REPORT_SQL = _scored_hex_ctes() + f"""
+, names AS (SELECT MODEL_NAME AS n FROM model_calibration UNION SELECT target FROM model_terms),
+have AS (
+  SELECT column_name AS c FROM information_schema.columns
+  WHERE table_name IN ('hex_metrics', 'hex_covariates') AND data_type IN ('DOUBLE', 'FLOAT', 'BIGINT', 'INTEGER', 'SMALLINT')
+  UNION SELECT * FROM (VALUES {_ALIASES})
+),
+lack AS (
+  SELECT n, min(c) AS c FROM (
+    SELECT n, n AS c FROM names UNION ALL SELECT target, term FROM model_terms WHERE term <> '(intercept)')
+  WHERE c NOT IN (SELECT c FROM have) GROUP BY n
+),
+why AS (
+  SELECT names.n, CASE
+    WHEN names.n NOT IN (SELECT MODEL_NAME FROM model_calibration WHERE MODEL_NAME IS NOT NULL) THEN 'missing calibration'
+    WHEN names.n NOT IN (SELECT target FROM model_terms WHERE target IS NOT NULL) THEN 'missing model terms'
+    WHEN lack.c IS NOT NULL THEN 'missing column ' || lack.c END AS REASON
+  FROM names LEFT JOIN lack USING (n) WHERE names.n IS NOT NULL
+),
+counted AS (
+  SELECT target, count(v) AS a, count(*) - count(v) AS b, count(*) FILTER (WHERE p0 < 0) AS c, count(*) FILTER (WHERE v > cap) AS d
+  FROM (SELECT *, CASE WHEN p0 < 0 THEN obs ELSE p0 END AS v FROM p0) GROUP BY target
+)
+SELECT n AS MODEL_NAME, CASE WHEN REASON IS NULL THEN 'scored' ELSE 'skipped' END AS STATUS, REASON,
+  CASE WHEN REASON IS NULL THEN coalesce(a, 0) END AS N_PREDICTED, CASE WHEN REASON IS NULL THEN coalesce(b, 0) END AS N_NULL,
+  CASE WHEN REASON IS NULL THEN coalesce(c, 0) END AS N_OBSERVED, CASE WHEN REASON IS NULL THEN coalesce(d, 0) END AS N_CAPPED
+FROM why LEFT JOIN counted ON counted.target = why.n
+"""
+
 ENFORCE_CONSISTENCY_SQL = _scored_hex_ctes() + """
 , g AS (
   SELECT w.HEXID, 'con' AS grp, PRED_CON_GVOL_PRED_HA AS gt, PRED_CON_GMVOL_PRED_HA AS gm,
