@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from sylvan.operators import features as fe
+from sylvan.operators import scoring as sc
 from sylvan.operators import training as tr
 from sylvan.session import run_dir
+from sylvan.settings import HEX_TARGETS
 from sylvan.sources.tables import read_table
 
 SPLIT_SEED = 123
@@ -106,8 +109,14 @@ def _cv(folds: dict, fit):
     return out
 
 
+def _bent(split: DataFrame):
+    """The split plots with the bends of their predictors, and the bends by target."""
+    bends = tr.knots(split.filter(F.col("SPLIT") == "train"))
+    return tr.with_bends(split, bends), bends
+
+
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
-    _, _, split = _split(spark, root)
+    split, _ = _bent(_split(spark, root)[2])
     _, _, stats = _fold_stats(split)
     rows = []
     for t, folds in sorted(stats.items()):
@@ -156,31 +165,16 @@ def tune_elastic_net(spark: SparkSession, root: str, out_path: str | None = None
     return spark.createDataFrame(rows, "MODEL_NAME string, ALPHA double, L1_RATIO double, CV_RMSE double, TEST_RMSE double")
 
 
-def _coefficient_table(spark, rows, key_schema: str) -> DataFrame:
-    """Coefficient rows ``keys..., _b0 array<double>, _b array<array<double>>``:
-    one or more linear models per key.  The table has one row per target (and
-    fold), a bound fixed by the model count, so it is broadcast to the plots."""
-    return spark.createDataFrame(rows, f"{key_schema}, _b0 array<double>, _b array<array<double>>")
-
-
-def _linear_outputs(x: str = "x") -> F.Column:
-    """Array of ``b0[i] + b[i] . x`` for the models of the joined coefficient row."""
-    return F.transform(
-        F.sequence(F.lit(0), F.size("_b0") - 1),
-        lambda i: F.col("_b0")[i]
-        + F.aggregate(F.zip_with(F.col(x), F.col("_b")[i], lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v),
-    )
-
-
 def _with_model(df: DataFrame, models: dict, calib: dict | None = None, out: str = "PRED") -> DataFrame:
     """Add each row's prediction from its target's linear model, and with
     ``calib`` (``b0, b1, mean`` per target) the calibrated ``ADJ`` and the
-    training mean ``MEAN``."""
+    training mean ``MEAN``.  The model table has one row per target, so it is
+    broadcast."""
     spark = df.sparkSession
-    rows = [(t, [float(m.b0)], [[float(v) for v in m.b]]) for t, m in models.items()]
-    coefs = _coefficient_table(spark, rows, "MODEL_NAME string")
-    scored = df.join(F.broadcast(coefs), "MODEL_NAME", "inner").withColumn(out, _linear_outputs()[0])
-    scored = scored.drop("_b0", "_b")
+    rows = [(t, float(m.b0), [float(v) for v in m.b]) for t, m in models.items()]
+    coefs = spark.createDataFrame(rows, "MODEL_NAME string, _b0 double, _b array<double>")
+    dot = F.aggregate(F.zip_with("x", "_b", lambda a, b: a * b), F.lit(0.0), lambda total, v: total + v)
+    scored = df.join(F.broadcast(coefs), "MODEL_NAME").withColumn(out, F.col("_b0") + dot).drop("_b0", "_b")
     if calib is None:
         return scored
     cal = spark.createDataFrame(
@@ -252,61 +246,97 @@ def train_target_models(spark: SparkSession, root: str, out_path: str | None = N
     return spark.read.parquet(f"{path}/model_calibration")
 
 
-BASE_MODELS = ("mean", "linear", "ridge", "lasso", "elastic_net")
-
-
 def stacked_ensemble(spark: SparkSession, root: str) -> DataFrame:
-    """Stacked regressor per target.
+    """Stacked regressor per target, one of its base models piecewise linear.
 
     Five base models are fitted on the complement of each of 5 folds (seed 42),
-    25 copies kept; a least-squares meta-model is fitted on the out-of-fold base
-    predictions.  A plot's prediction is the meta-model applied to each base
-    model's average over its fold copies.
+    25 copies kept; a meta-model is fitted on the out-of-fold base predictions.
+    A plot's prediction is the meta-model applied to each base model's average
+    over its fold copies.
     """
-    _, _, split = _split(spark, root)
-    train, test, stats = _fold_stats(split)
-    copies: dict = {}
-    for t, folds in stats.items():
-        total = _train_total(folds)
-        for k in sorted(f for f in folds if f >= 0):
-            for name in BASE_MODELS:
-                copies[(t, name, k)] = tr.ESTIMATORS[name](total - folds[k])
-    targets = sorted(stats)
-    folds_of = {t: sorted(f for f in stats[t] if f >= 0) for t in targets}
-    # Out-of-fold inputs: the fold's copies of the five base models, applied
-    # through a broadcast table keyed by target and fold.
-    fold_rows = [
-        (t, k, [float(copies[(t, n, k)].b0) for n in BASE_MODELS],
-         [[float(v) for v in copies[(t, n, k)].b] for n in BASE_MODELS])
-        for t in targets for k in folds_of[t]
-    ]
-    fold_coefs = _coefficient_table(spark, fold_rows, "MODEL_NAME string, FOLD int")
-    meta_in = (
-        train.join(F.broadcast(fold_coefs), ["MODEL_NAME", "FOLD"], "inner")
-        .select("MODEL_NAME", "y", _linear_outputs().alias("x"))
-    )
-    meta_stats = tr.gram_stats(meta_in, ["MODEL_NAME"])
-    meta = {t[0]: tr.fit_elastic_net(m, 1e-3, 0.0)[0] for t, m in meta_stats.items()}
-    # The mean of a base model's fold copies is itself linear: average the
-    # coefficients, then apply the five averaged models and the meta-model.
-    avg_rows = []
-    for t in targets:
-        ks = folds_of[t]
-        b0s, bs = [], []
-        for n in BASE_MODELS:
-            b0s.append(float(sum(copies[(t, n, k)].b0 for k in ks) / len(ks)))
-            bs.append([float(v) for v in np.mean([copies[(t, n, k)].b for k in ks], axis=0)])
-        avg_rows.append((t, b0s, bs))
-    avg_coefs = _coefficient_table(spark, avg_rows, "MODEL_NAME string")
-    used = train.drop("FOLD").unionByName(test.drop("FOLD"))
-    base = used.join(F.broadcast(avg_coefs), "MODEL_NAME", "inner").withColumn("x", _linear_outputs()).drop("_b0", "_b")
-    out = _with_model(base, meta)
-    return out.select("PLOT_ID", "MODEL_NAME", "SPLIT", "PRED")
+    split, _ = _bent(_split(spark, root)[2])
+    _, _, stats = _fold_stats(split)
+    stacks = {t: tr.fit_stack({k: m for k, m in folds.items() if k >= 0}).combined() for t, folds in stats.items()}
+    return _with_model(split, stacks).select("PLOT_ID", "MODEL_NAME", "SPLIT", "PRED")
 
 
-def _labels_sql() -> str:
-    from sylvan.settings import HEX_TARGETS
+STACK_SCHEMA = (
+    "target string, predictors array<string>, knots array<array<double>>, "
+    "base array<struct<estimator: string, fold: int, intercept: double, coefficients: array<double>>>, "
+    "meta_intercept double, meta array<double>, B0_ERROR double, B1_ERROR double, MAX double"
+)
+
+
+def read_stacks(spark: SparkSession, path: str) -> dict:
+    """By target: (model, predictors, knots, calibration) of the stacks stored in ``path``, one row each."""
+    stored = {}
+    for r in spark.read.schema(STACK_SCHEMA).parquet(path).collect():
+        copies: dict = {}
+        for c in r["base"]:
+            copies.setdefault(c["estimator"], []).append(tr.Linear(c["intercept"], tuple(c["coefficients"])))
+        model = tr.Stack(copies, tr.Linear(r["meta_intercept"], tuple(r["meta"]))).combined()
+        cal = sc.Calibration(r["target"], None, r["MAX"], None, r["B0_ERROR"], r["B1_ERROR"])
+        stored[r["target"]] = model, r["predictors"], r["knots"], cal
+    return stored
 
+
+def apply_stacks(df: DataFrame, stacks: dict, key: str) -> DataFrame:
+    """``ID, MODEL_NAME, PRED`` of every row and target without a null predictor, as one projection.
+
+    Predictions are calibrated, replaced by the observed value if negative, and
+    capped as those of the published linear models are.
+    """
+    rows = []
+    for t, (model, names, knots, cal) in sorted(stacks.items()):
+        raw = tr.bent_prediction(model, names, knots)
+        pred = sc.calibrate_and_cap(raw, F.col(t).cast("double"), cal, t)
+        rows.append(F.struct(F.lit(t).alias("MODEL_NAME"), pred.alias("PRED"), raw.isNotNull().alias("_known")))
+    return df.select(F.col(key).alias("ID"), F.inline(F.array(*rows))).filter("_known").drop("_known")
+
+
+def train_and_map_targets(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Fit a stack per target on the field plots and predict every hex with it.
+
+    Predictors are those chosen for scoring that plots and hexes both have.
+    The stacks are stored with predictors and calibration under ``out_path``,
+    and the stored ones are applied.  Returns ``KIND, ID, MODEL_NAME, PRED``:
+    'hex' rows for the hexes and 'test' rows for the plots that no fit has seen.
+    """
+    plots = read_table(spark, root, "field_plots")
+    features = fe.scoring_features(read_table(spark, root, "hex_metrics"), read_table(spark, root, "hex_covariates"))
+    shared = set.intersection(*({f.name for f in d.schema.fields if isinstance(f.dataType, NumericType)} for d in (plots, features)))
+    chosen = fe.select_predictors(read_table(spark, root, "predictor_sheet")).filter(
+        (F.col("mode") == "score") & F.col("varName").isin(*shared) & F.col("target").isin(*(f"PLOT_{t}" for t in HEX_TARGETS)))
+    preds: dict = {}
+    for r in sorted(chosen.collect()):
+        preds.setdefault(r["target"].removeprefix("PLOT_"), []).append(r["varName"])
+
+    labelled = tr.long_plots(plots, preds)
+    path = run_dir(spark, "plot_split")
+    tr.stratified_split(tr.quantile_bins(labelled), seed=SPLIT_SEED).write.parquet(path)
+    every = spark.read.parquet(path)
+    most = {r["MODEL_NAME"]: r["most"] for r in every.groupBy("MODEL_NAME").agg(F.max("y").alias("most")).collect()}
+    split, bends = _bent(every.filter("complete"))
+    _, _, stats = _fold_stats(split)
+
+    rows = []
+    for t, folds in sorted(stats.items()):
+        train = {k: m for k, m in folds.items() if k >= 0}
+        stack = tr.fit_stack(train)
+        base = [(n, k, f.b0, list(f.b)) for n, fits in stack.copies.items() for k, f in enumerate(fits)]
+        line = tr.residual_line(stack.combined(), sum(train.values()))
+        rows.append((t, preds[t], bends[t], base, stack.meta.b0, list(stack.meta.b), *line, most[t]))
+    path = out_path or run_dir(spark, "stacks")
+    spark.createDataFrame(rows, STACK_SCHEMA).write.parquet(path)
+
+    stacks = read_stacks(spark, path)
+    unseen = every.filter(F.col("SPLIT") == "test").select(F.col("PLOT_ID").alias("ID"), "MODEL_NAME")
+    tested = apply_stacks(plots, stacks, "PLOT_ID").join(unseen, ["ID", "MODEL_NAME"], "left_semi")
+    mapped = apply_stacks(features, stacks, "HEXID").withColumn("KIND", F.lit("hex"))
+    return mapped.unionByName(tested.withColumn("KIND", F.lit("test"))).select("KIND", "ID", "MODEL_NAME", "PRED")
+
+
+def _labels_sql() -> str:
     return "WITH l AS (" + " UNION ALL ".join(
         f"SELECT PLOT_ID, '{t}' AS MODEL_NAME, PLOT_{t} AS y, {t} AS obs FROM field_plots WHERE PLOT_{t} IS NOT NULL"
         for t in HEX_TARGETS

@@ -9,6 +9,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sylvan.operators import training as tr
 from sylvan.plans import training
@@ -81,3 +82,39 @@ def test_gram_fit_matches_numpy_least_squares(spark):
     want = np.linalg.lstsq(np.column_stack([np.ones(40), x]), y, rcond=None)[0]
     assert fit.b0 == pytest.approx(want[0], abs=1e-6)
     assert np.allclose(fit.b, want[1:], atol=1e-6)
+
+
+def test_stack_follows_a_bent_signal(spark):
+    """A made-up signal that rises and then falls: no straight line fits it."""
+    rng = np.random.default_rng(5)
+    x = rng.uniform(0, 10, size=(300, 2))
+    y = 50 - 5 * np.abs(x[:, 0] - 5) + x[:, 1] + rng.normal(scale=0.5, size=300)
+    rows = [("T", i % 6 - 1, float(v), [float(a) for a in r]) for i, (v, r) in enumerate(zip(y, x))]
+    plots = spark.createDataFrame(rows, "MODEL_NAME string, FOLD int, y double, x array<double>")
+    bends = tr.knots(plots.filter("FOLD >= 0"))
+    stats = tr.gram_stats(tr.with_bends(plots, bends), ["FOLD"])
+    train = {k: m for (k,), m in stats.items() if k >= 0}
+    stack, linear = tr.fit_stack(train).combined(), tr.ESTIMATORS["linear"](sum(train.values()))
+    assert tr.rmse(stack, stats[(-1,)]) < 0.4 * tr.rmse(linear, stats[(-1,)])
+    # The column that maps the model agrees with its coefficients.
+    wide = tr.with_bends(plots, bends).select("x", F.col("x")[0].alias("a"), F.col("x")[1].alias("b"))
+    got = wide.withColumn("p", tr.bent_prediction(stack, ["a", "b"], bends["T"])).first()
+    assert got["p"] == pytest.approx(stack.b0 + np.dot(stack.b, got["x"]))
+    line = tr.residual_line(linear, sum(train.values()))
+    assert np.allclose(line, 0, atol=1e-6)  # least squares leaves nothing to correct on its own rows
+
+
+def test_stacks_map_every_complete_hex_and_beat_the_mean(spark, sf001, tmp_path):
+    got = training.train_and_map_targets(spark, sf001, str(tmp_path / "stacks")).toPandas()
+    assert not got.duplicated(["KIND", "ID", "MODEL_NAME"]).any()
+    plots = pd.read_parquet(os.path.join(sf001, "field_plots.parquet")).set_index("PLOT_ID")
+    split = training.stratified_split(spark, sf001).toPandas()
+    ratios = []
+    for t, g in got[got["KIND"] == "test"].groupby("MODEL_NAME"):
+        own = split[split["MODEL_NAME"] == t].set_index("PLOT_ID")["SPLIT"]
+        assert (own[g["ID"]] == "test").all()
+        y, mean = plots.loc[g["ID"], f"PLOT_{t}"].to_numpy(), plots.loc[own.index[own == "train"], f"PLOT_{t}"].mean()
+        ratios.append(np.sqrt(np.mean((y - g["PRED"].to_numpy()) ** 2)) / np.sqrt(np.mean((y - mean) ** 2)))
+    assert len(ratios) == 12 and np.mean(ratios) < 1
+    stored = training.read_stacks(spark, str(tmp_path / "stacks"))
+    assert len(stored) == 12 and all(t in names for t, (_, names, _, _) in stored.items())
