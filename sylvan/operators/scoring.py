@@ -88,7 +88,7 @@ def calibrate_and_cap(raw: Column, observed: Column, cal: Calibration, target: s
     then capped at ``1.2*MAX`` for names containing upper-case ``CON``, else
     ``2*MAX``.  A NULL stays NULL (a cap is not a value)."""
     p = _observed_if_negative(_calibrated(raw, cal), observed)
-    cap = F.lit(_cap(cal, target, con_factor, other_factor))
+    cap = F.lit(value_cap(cal, target, con_factor, other_factor))
     return F.when(p > cap, cap).otherwise(p)
 
 
@@ -100,7 +100,8 @@ def _observed_if_negative(p: Column, observed: Column) -> Column:
     return F.when(p < 0, observed).otherwise(p)
 
 
-def _cap(cal: Calibration, target: str, con_factor: float = 1.2, other_factor: float = 2.0) -> float:
+def value_cap(cal: Calibration, target: str, con_factor: float = 1.2, other_factor: float = 2.0) -> float:
+    """The largest value a prediction of ``target`` may take."""
     return (con_factor if "CON" in target else other_factor) * cal.max
 
 
@@ -129,7 +130,7 @@ def scoring_report(features: DataFrame, models: dict, calibrations: dict) -> Dat
         if reason is None:
             p = _calibrated(linear_prediction(models[name], features.columns), calibrations[name])
             value = _observed_if_negative(p, F.col(f"`{name}`"))
-            tests = [value.isNotNull(), value.isNull(), p < 0, value > F.lit(_cap(calibrations[name], name))]
+            tests = [value.isNotNull(), value.isNull(), p < 0, value > F.lit(value_cap(calibrations[name], name))]
             counts += [F.count_if(t).alias(f"n{i}_{j}") for j, t in enumerate(tests)]
             found = [F.col(f"n{i}_{j}") for j in range(4)]
         rows.append(F.struct(

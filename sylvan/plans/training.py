@@ -281,17 +281,23 @@ def read_stacks(spark: SparkSession, path: str) -> dict:
 
 
 def apply_stacks(df: DataFrame, stacks: dict, key: str) -> DataFrame:
-    """``ID, MODEL_NAME, PRED`` of every row and target without a null predictor, as one projection.
+    """``ID, MODEL_NAME, PRED`` of every row and target without a null predictor.
 
     Predictions are calibrated, replaced by the observed value if negative, and
-    capped as those of the published linear models are.
+    capped as those of the published linear models are.  Every row is spread
+    over the targets where it lies; nothing is shuffled.
     """
-    rows = []
-    for t, (model, names, knots, cal) in sorted(stacks.items()):
-        raw = tr.bent_prediction(model, names, knots)
-        pred = sc.calibrate_and_cap(raw, F.col(t).cast("double"), cal, t)
-        rows.append(F.struct(F.lit(t).alias("MODEL_NAME"), pred.alias("PRED"), raw.isNotNull().alias("_known")))
-    return df.select(F.col(key).alias("ID"), F.inline(F.array(*rows))).filter("_known").drop("_known")
+    number = lambda n: F.nanvl(F.col(f"`{n}`").cast("double"), F.lit(None).cast("double"))
+    inputs = F.array(*[
+        F.struct(F.lit(t).alias("MODEL_NAME"), F.array(*map(number, names)).alias("x"), number(t).alias("observed"))
+        for t, (_, names, _, _) in sorted(stacks.items())])
+    rows = df.select(F.col(key).alias("ID"), F.inline(inputs)).filter(F.forall("x", lambda v: v.isNotNull()))
+    raw = _with_model(tr.with_bends(rows, {t: knots for t, (_, _, knots, _) in stacks.items()}), {t: s[0] for t, s in stacks.items()})
+    cals = [(t, c.b0_error, c.b1_error, sc.value_cap(c, t)) for t, (_, _, _, c) in stacks.items()]
+    table = df.sparkSession.createDataFrame(cals, "MODEL_NAME string, b0 double, b1 double, cap double")
+    fixed = raw.join(F.broadcast(table), "MODEL_NAME").withColumn("p", F.col("b0") + (1 + F.col("b1")) * F.col("PRED"))
+    value = F.when(F.col("p") < 0, F.col("observed")).otherwise(F.col("p"))
+    return fixed.withColumn("value", value).select("ID", "MODEL_NAME", F.when(F.col("value") > F.col("cap"), F.col("cap")).otherwise(F.col("value")).alias("PRED"))
 
 
 def train_and_map_targets(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:

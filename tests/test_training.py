@@ -9,7 +9,6 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from sylvan.operators import training as tr
 from sylvan.plans import training
@@ -96,10 +95,6 @@ def test_stack_follows_a_bent_signal(spark):
     train = {k: m for (k,), m in stats.items() if k >= 0}
     stack, linear = tr.fit_stack(train).combined(), tr.ESTIMATORS["linear"](sum(train.values()))
     assert tr.rmse(stack, stats[(-1,)]) < 0.4 * tr.rmse(linear, stats[(-1,)])
-    # The column that maps the model agrees with its coefficients.
-    wide = tr.with_bends(plots, bends).select("x", F.col("x")[0].alias("a"), F.col("x")[1].alias("b"))
-    got = wide.withColumn("p", tr.bent_prediction(stack, ["a", "b"], bends["T"])).first()
-    assert got["p"] == pytest.approx(stack.b0 + np.dot(stack.b, got["x"]))
     line = tr.residual_line(linear, sum(train.values()))
     assert np.allclose(line, 0, atol=1e-6)  # least squares leaves nothing to correct on its own rows
 
@@ -118,3 +113,16 @@ def test_stacks_map_every_complete_hex_and_beat_the_mean(spark, sf001, tmp_path)
     assert len(ratios) == 12 and np.mean(ratios) < 1
     stored = training.read_stacks(spark, str(tmp_path / "stacks"))
     assert len(stored) == 12 and all(t in names for t, (_, names, _, _) in stored.items())
+
+
+def test_stored_stacks_are_calibrated_replaced_and_capped(spark):
+    from sylvan.operators.scoring import Calibration
+
+    # Prediction 2a + 3 max(a - 10, 0), then 1 + 1.5 times that; at most 1.2 * 100.
+    name = "CON_BA_HA"
+    stacks = {name: (tr.Linear(0.0, (2.0, 0.0, 3.0, 0.0)), ["a", name], [[10.0], [0.0]], Calibration(name, None, 100.0, None, 1.0, 0.5))}
+    rows = spark.createDataFrame(
+        [("low", 4.0, 7.0), ("bent", 12.0, 7.0), ("negative", -4.0, 7.0), ("capped", 40.0, 7.0), ("null", None, 7.0), ("nan", float("nan"), 7.0)],
+        f"id string, a double, {name} double")
+    got = {r["ID"]: r["PRED"] for r in training.apply_stacks(rows, stacks, "id").collect()}
+    assert got == {"low": 13.0, "bent": 46.0, "negative": 7.0, "capped": 120.0}
