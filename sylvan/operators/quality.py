@@ -113,19 +113,19 @@ def pair_summaries(df: DataFrame, pairs=REVIEW_PAIRS, keys=("GRID",)) -> DataFra
     long = df.select(*keys, F.inline(structs)).filter(F.col("xv").isNotNull() & F.col("yv").isNotNull())
     agg = long.groupBy(*keys, "x", "y").agg(
         F.count(F.lit(1)).alias("N"),
-        F.corr("xv", "yv").alias("r"),
+        F.covar_pop("xv", "yv").alias("c"),
         F.var_pop("xv").alias("vx"),
         F.var_pop("yv").alias("vy"),
     )
     ok = (F.col("N") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
     return agg.select(
         *keys, "x", "y", F.col("N").cast("long").alias("N"),
-        F.when(ok, F.nanvl(F.col("r"), F.lit(None).cast("double"))).alias("R"),
+        F.when(ok, F.col("c") / F.sqrt("vx") / F.sqrt("vy")).alias("R"),  # corr() would divide by a spread of 0
     )
 
 
 def map_classes(df: DataFrame, fields=REVIEW_FIELDS, classes: int = 5, key: str = "HEXID") -> DataFrame:
-    """Equal-interval class per hex and field over the whole layer's range.
+    """Equal-interval class per row and field over the whole layer's range, named by ``key``.
 
     The range table has one row per field, so it is broadcast.
     """

@@ -4,7 +4,9 @@ report that gathers them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.operators import quality as qa
@@ -99,49 +101,73 @@ def inventory_violations(spark: SparkSession, root: str) -> DataFrame:
     return violation_flags(reconcile_tables(spark, root)["wide"])
 
 
-def tile_qc_report(spark: SparkSession, root: str) -> DataFrame:
-    """One long table per tile: ``GRID, section, item, value``.
-
-    Sections: ``hexes`` (inventory hexes and hexes with trees), ``violation``
-    (hexes per broken rule), ``coverage`` (hexes with observed trees and with a
-    chosen list, per group), ``histogram`` (non-empty bins per field),
-    ``correlation`` (field-pair correlation) and ``map`` (hexes per map class of
-    the stand gross volume).
+# Inventory fields reviewed with a histogram and a density curve.
+INVENTORY_FIELDS = tuple(
+    f"{part}_{measure}"
+    for measure in ("GVOL_PRED_HA", "GMVOL_PRED_HA", "NMVOL_PRED_HA", "BA_HA", "MBA_HA", "SPH_GT_5m", "MERCH_SPH")
+    for part in ("TOTAL", "CON", "DEC")
+) + ("CON_LOREY_HT", "DEC_LOREY_HT", "TOP_HEIGHT", "MAX_HT_ITI")
+INVENTORY_PAIRS = (("TOP_HEIGHT", "TOTAL_GVOL_PRED_HA"),) + tuple(
+    (f"{g}_QMD", f"{g}_{measure}") for g in ("DEC", "CON") for measure in ("GVOL_PRED_HA", "GMVOL_PRED_HA", "NMVOL_PRED_HA"))
+MAPPED_FIELDS = INVENTORY_FIELDS + tuple(
+    f"{g}_{c}" for g in ("CON", "DEC") for c in ("AV_DIAM", "DWB_FACTOR", "NET_VOL_TREE", "STEM_PER_M3", "QMD")
+) + tuple(f"{sp}_pct" for sp in SPECIES_ORDER)
+
+
+def inventory_report(wide: DataFrame, coverage: DataFrame) -> DataFrame:
+    """What a reviewer checks of each tile: ``GRID, section, item, step, at, value``.
+
+    ``wide`` is the reconciled inventory and ``coverage`` the tree-list coverage
+    per tile and group.
+
+    ======================  =================================================
+    hexes                   hexes in all, and with trees
+    violation               hexes per broken rule
+    coverage                hexes with observed trees and with a chosen list
+    histogram               hexes (value) in bin ``step``, which begins at ``at``
+    density                 density (value) at point ``step``, which lies at ``at``
+    correlation, pairs      of two fields: correlation, and hexes with both
+    map                     hexes in class ``step`` of the whole layer's range
+    ======================  =================================================
     """
-    from sylvan.plans.inventory import reconcile_tables
-    from sylvan.plans.treelists import coverage
+    def part(df: DataFrame, section: str, item, value, step=None, at=None) -> DataFrame:
+        text = F.lit(item) if isinstance(item, str) else item
+        return df.select(
+            "GRID", F.lit(section).alias("section"), text.alias("item"), F.lit(step).cast("int").alias("step"),
+            F.lit(at).cast("double").alias("at"), F.col(value).cast("double").alias("value"))
+
+    hexes = wide.groupBy("GRID").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("in_summary", F.lit(False))).alias("t"))
+    rules = violation_flags(wide).groupBy("GRID", "rule").agg(F.count(F.lit(1)).alias("n"))
+    values = qa.long_fields(wide, INVENTORY_FIELDS)
+    pairs = qa.pair_summaries(wide, INVENTORY_PAIRS)
+    names = F.concat_ws("~", "x", "y")
+    classes = qa.map_classes(wide, MAPPED_FIELDS, key="GRID").groupBy("GRID", "field", "CLASS").agg(F.count(F.lit(1)).alias("n"))
+    parts = [
+        part(hexes, "hexes", "all", "n"),
+        part(hexes, "hexes", "with_trees", "t"),
+        part(rules, "violation", F.col("rule"), "n"),
+        part(coverage, "coverage", F.concat("grp", F.lit("_observed")), "N_OBSERVED"),
+        part(coverage, "coverage", F.concat("grp", F.lit("_chosen")), "N_CHOSEN"),
+        part(qa.histograms(values), "histogram", F.col("field"), "N", F.col("BIN"), F.col("LO")),
+        part(qa.kernel_density(values), "density", F.col("field"), "DENSITY", F.col("POINT"), F.col("X")),
+        part(pairs, "correlation", names, "R"),
+        part(pairs, "pairs", names, "N"),
+        part(classes, "map", F.col("field"), "n", F.col("CLASS")),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
-    parts_in = reconcile_tables(spark, root)
-    wide = parts_in["wide"].checkpoint()
-    metrics = read_table(spark, root, "hex_metrics")
 
-    def row(section: str, item: Column, value: Column) -> list[Column]:
-        return [F.lit(section).alias("section"), item.cast("string").alias("item"), value.cast("double").alias("value")]
+def tile_qc_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-tile quality report of the finished inventory; see :func:`inventory_report`."""
+    from sylvan.plans.inventory import reconcile_tables
+    from sylvan.plans.treelists import coverage
 
-    hexes = wide.groupBy("GRID").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce(F.col("in_summary"), F.lit(False))).alias("t")
-    )
-    parts = [
-        hexes.select("GRID", *row("hexes", F.lit("all"), F.col("n"))),
-        hexes.select("GRID", *row("hexes", F.lit("with_trees"), F.col("t"))),
-        violation_flags(wide).groupBy("GRID", "rule").agg(F.count(F.lit(1)).alias("n"))
-        .select("GRID", *row("violation", F.col("rule"), F.col("n"))),
-    ]
-    cov = coverage(parts_in["observed"], parts_in["chosen"])
-    parts.append(cov.select("GRID", *row("coverage", F.concat(F.col("grp"), F.lit("_observed")), F.col("N_OBSERVED"))))
-    parts.append(cov.select("GRID", *row("coverage", F.concat(F.col("grp"), F.lit("_chosen")), F.col("N_CHOSEN"))))
-    hist = qa.histograms(qa.long_fields(metrics)).filter(F.col("N") > 0)
-    parts.append(hist.groupBy("GRID", "field").agg(F.count(F.lit(1)).alias("n"))
-                 .select("GRID", *row("histogram", F.col("field"), F.col("n"))))
-    pairs = qa.pair_summaries(metrics)
-    parts.append(pairs.select("GRID", *row("correlation", F.concat_ws("~", "x", "y"), F.col("R"))))
-    classes = qa.map_classes(wide, fields=("TOTAL_GVOL_PRED_HA",)).join(wide.select("HEXID", "GRID"), "HEXID")
-    parts.append(classes.groupBy("GRID", "CLASS").agg(F.count(F.lit(1)).alias("n"))
-                 .select("GRID", *row("map", F.col("CLASS"), F.col("n"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = reconcile_tables(spark, root)
+    reviewed = {*MAPPED_FIELDS, *(f for pair in INVENTORY_PAIRS for f in pair)}
+    columns = ["HEXID", "GRID", "in_summary", "STAND_TYPE", "LOREY_HT", "CON_ZERO_DIVISOR", "DEC_ZERO_DIVISOR", *sorted(reviewed)]
+    path = run_dir(spark, "reviewed_inventory")
+    tables["wide"].select(*columns).write.parquet(path)
+    return inventory_report(spark.read.parquet(path), coverage(tables["observed"], tables["chosen"]))
 
 
 # DuckDB statements of what the jobs above return.
