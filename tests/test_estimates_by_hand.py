@@ -75,3 +75,21 @@ def test_scoring_report_names_the_first_reason_and_counts_outcomes(spark):
         "v": ("skipped", "missing column Gone", *none),
         "unseen": ("skipped", "missing column unseen", *none),
     }
+
+
+def test_stand_totals(spark):
+    live = {f"{g}_{m}": v * k for g, k in (("CON", 1.0), ("DEC", 2.0)) for m, v in (
+        ("GVOL_PRED_HA", 10.0), ("GMVOL_PRED_HA", 8.0), ("NMVOL_PRED_HA", 7.0), ("SPH_GT_5m", 100.0), ("STEM_GT_5m", 4.0),
+        ("MERCH_STEM", 2.0), ("MERCH_SPH", 50.0), ("BA_HA", 5.0), ("MBA_HA", 4.0))}
+    row = live | {"DEAD_VOL": 1.2345, "DEAD_BA": 0.5, "DEAD_SPH": 25.5, "TOP_HEIGHT": 12.345, "MaxHt": 14.0}
+    schema = "HEXID string, in_summary boolean, " + ", ".join(f"{k} double" for k in row)
+    alive = row | dict.fromkeys(("DEAD_VOL", "DEAD_BA", "DEAD_SPH"))
+    wide = spark.createDataFrame([("in", True, *row.values()), ("out", False, *row.values()), ("alive", True, *alive.values())], schema)
+    got = {r["HEXID"]: r for r in inventory.stand_totals(wide).collect()}
+    want = {"GVOL_PRED_HA": 31.234, "GMVOL_PRED_HA": 24.0, "NMVOL_PRED_HA": 21.0, "SPH_GT_5m": 326.0, "STEM_GT_5m": 14.0,  # 25.5 dead a hectare: 2 here
+            "MERCH_STEM": 6.0, "MERCH_SPH": 150.0, "BA_HA": 15.5, "MBA_HA": 12.0}
+    assert {k: got["in"][f"TOTAL_{k}"] for k in want} == pytest.approx(want)
+    assert not any(got["out"][f"TOTAL_{k}"] for k in want) and got["out"]["TOP_HEIGHT"] == 0
+    assert got["alive"]["TOTAL_GVOL_PRED_HA"] == 30.0 and got["alive"]["TOTAL_STEM_GT_5m"] == 12.0
+    refreshed = {r["HEXID"]: r for r in inventory.refresh_totals(wide).collect()}
+    assert refreshed["in"]["TOTAL_SPH_GT_5m"] == 326.0 and refreshed["in"]["TOTAL_STEM_GT_5m"] == 14.0
