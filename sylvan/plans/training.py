@@ -4,7 +4,6 @@ stacked ensemble."""
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
