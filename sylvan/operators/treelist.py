@@ -22,6 +22,7 @@ from sylvan.settings import (
     height_class_labels,
     height_class_midpoints,
 )
+from sylvan.sources.tables import unique_trees
 
 
 def exact_group(species: Column) -> Column:
@@ -35,7 +36,7 @@ def assign_species_group(raw_trees: DataFrame) -> DataFrame:
     Matching is exact, so upper-case codes, padded codes, dead and unknown codes
     drop out.
     """
-    trees = raw_trees.filter(F.col("HEXID").isNotNull()).dropDuplicates(["tree_id"])
+    trees = unique_trees(raw_trees.filter(F.col("HEXID").isNotNull()))
     return (
         trees.withColumn("grp", exact_group(F.col("SPECIES")))
         .filter(F.col("grp").isNotNull())
@@ -51,23 +52,19 @@ def assign_species_group(raw_trees: DataFrame) -> DataFrame:
     )
 
 
-def predicted_group_trees(listed: DataFrame) -> DataFrame:
-    """Listed trees whose species is exactly a lower-case code of the row's group.
+def listed_group_trees(listed: DataFrame) -> DataFrame:
+    """Listed trees with a species; ``own`` marks those whose species is exactly a lower-case code of the row's group.
 
     Identical rows are separate trees and all count.
     """
-    valid = (
-        F.when(F.col("grp") == "con", F.col("SPECIES").isin(*CONIFER))
-        .when(F.col("grp") == "dec", F.col("SPECIES").isin(*DECIDUOUS))
-        .otherwise(F.lit(False))
-    )
-    return listed.filter(valid).select(
+    return listed.filter(F.col("SPECIES").isNotNull()).select(
         "HEXID",
         "GRID",
         "grp",
         F.upper("SPECIES").alias("SPP"),
         clean_double("HT").alias("HEIGHT"),
         clean_double("DBH").alias("DBH"),
+        F.coalesce(exact_group(F.col("SPECIES")) == F.col("grp"), F.lit(False)).alias("own"),
     )
 
 
@@ -76,35 +73,40 @@ def with_height_class(df: DataFrame, height: str = "HEIGHT") -> DataFrame:
     return df.withColumn("CLASS_INDEX", idx).withColumn("ht_bin", height_class_label(F.col("CLASS_INDEX")))
 
 
-def height_class_summary(trees: DataFrame) -> DataFrame:
-    """Per hex, group and class: ``count``, ``avg_dbh`` and ``sp_proportion``.
+def _summarize_classes(classed: DataFrame, *keys: str) -> DataFrame:
+    """Per key and class: ``count``, ``avg_dbh``, ``sp_proportion`` and ``dbh_n``, the known diameters.
 
     Two aggregation levels: per species within a class, then per class, so the
     mix label is built from at most one entry per species.
     """
-    classed = with_height_class(trees).filter(F.col("ht_bin").isNotNull())
-    per_sp = classed.groupBy("HEXID", "grp", "ht_bin", "SPP").agg(
+    per_sp = classed.groupBy(*keys, "ht_bin", "SPP").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("DBH").cast("decimal(30,15)")).alias("dbh_sum"),
         F.count("DBH").alias("dbh_n"),
     )
-    per_class = per_sp.groupBy("HEXID", "grp", "ht_bin").agg(
+    per_class = per_sp.groupBy(*keys, "ht_bin").agg(
         F.sum("n").alias("count"),
         F.sum("dbh_sum").alias("dbh_sum"),
         F.sum("dbh_n").alias("dbh_n"),
         F.collect_list(F.struct(F.col("n"), F.col("SPP"))).alias("mix"),
     )
     return per_class.select(
-        "HEXID",
-        "grp",
+        *keys,
         "ht_bin",
         F.col("count").cast("long").alias("count"),
         # The diameter sum is exact, so the mean does not depend on row order.
         F.when(F.col("dbh_n") > 0, F.col("dbh_sum").cast("double") / F.col("dbh_n")).alias("avg_dbh"),
         mix_label(F.col("mix"), F.col("count")).alias("sp_proportion"),
+        "dbh_n",
     )
 
 
+def height_class_summary(trees: DataFrame) -> DataFrame:
+    """Per hex, group and class: ``count``, ``avg_dbh`` and ``sp_proportion``."""
+    classed = with_height_class(trees).filter(F.col("ht_bin").isNotNull())
+    return _summarize_classes(classed, "HEXID", "grp").drop("dbh_n")
+
+
 def mix_label(mix: Column, total: Column) -> Column:
     """Label like ``SW67PL33`` from an array of (n, SPP) structs.
 
@@ -139,32 +141,30 @@ def choose_treelist(observed: DataFrame, listed: DataFrame, rules=RULES) -> Data
     summary wins when it has at most 5 non-NULL diameters, when the pair's list has
     more than 300 non-NULL species, or when no predicted tree has a class.
     """
-    obs_counts = observed.groupBy("HEXID", "grp").agg(F.count("DBH").alias("obs_dbh"))
-    list_counts = listed.groupBy("HEXID", "grp").agg(F.count("SPECIES").alias("list_species"))
-    predicted = predicted_group_trees(listed)
-    obs_summary = height_class_summary(observed)
-    pred_summary = height_class_summary(predicted)
-    pred_classed = pred_summary.groupBy("HEXID", "grp").agg(F.sum("count").alias("pred_classed"))
-    decision = (
-        obs_counts.join(list_counts, ["HEXID", "grp"], "left")
-        .join(pred_classed, ["HEXID", "grp"], "left")
-        .select(
-            "HEXID",
-            "grp",
-            F.when(
-                (F.col("obs_dbh") <= rules.min_observed_dbh)
-                | (F.coalesce("list_species", F.lit(0)) > rules.max_listed_species)
-                | (F.coalesce("pred_classed", F.lit(0)) == 0),
-                F.lit("observed"),
-            )
-            .otherwise(F.lit("predicted"))
-            .alias("source"),
-        )
+    # Both kinds of trees are summarised in one pass.  Those without a class, and
+    # listed ones of a species outside their group, only count towards the choice.
+    tree = ["HEXID", "grp", "SPP", "HEIGHT", "DBH"]
+    both = observed.select(*tree, F.lit("observed").alias("source")).unionByName(
+        listed_group_trees(listed).select(*tree, F.when(F.col("own"), "predicted").otherwise("other").alias("source"))
     )
-    summaries = obs_summary.withColumn("source", F.lit("observed")).unionByName(
-        pred_summary.withColumn("source", F.lit("predicted"))
+    classes = _summarize_classes(with_height_class(both), "HEXID", "grp", "source")
+    pair = Window.partitionBy("HEXID", "grp")
+
+    def total(of: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(of))).over(pair), F.lit(0))
+
+    is_observed, classed = F.col("source") == "observed", F.col("ht_bin").isNotNull()
+    wins = (
+        (total("dbh_n", is_observed) <= rules.min_observed_dbh)
+        | (total("count", ~is_observed) > rules.max_listed_species)
+        | (total("count", (F.col("source") == "predicted") & classed) == 0)
+    )
+    return (
+        classes.withColumn("chosen", F.when(wins, "observed").otherwise("predicted"))
+        .withColumn("seen", total("count", is_observed))
+        .filter((F.col("seen") > 0) & classed & (F.col("source") == F.col("chosen")))
+        .drop("chosen", "seen", "dbh_n")
     )
-    return summaries.join(decision, ["HEXID", "grp", "source"], "left_semi")
 
 
 def live_stem_density(classes: DataFrame, multiplier: int = RULES.multiplier) -> DataFrame:
