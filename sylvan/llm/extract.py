@@ -3,8 +3,8 @@
 Blocks of text are grouped by their path of tags from the root.  A path whose
 blocks are long, punctuated and free of links carries the article; menus and
 notices sit on paths of short, linked blocks.  The scores of paths are smoothed
-along the page and fused, and the element that holds the blocks above the
-threshold is taken whole, so that short paragraphs and headings stay.
+along the page and fused, and the container that holds the title and all blocks
+above the threshold is taken whole, so that short paragraphs and headings stay.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ CLOSES_P = BLOCKS - frozenset("body caption head html legend option tbody td tfo
 SAME_LEVEL = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("article aside body div footer header main nav ol section table ul dl".split())
+CONTAINERS = frozenset("article body div html main section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that never hold article text.
 FURNITURE = frozenset(
     "head title nav footer aside form button select option textarea noscript template iframe svg canvas object menu"
@@ -66,8 +68,11 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(out) and (bool(out & ALWAYS_OUT) and not names & {"with", "has", "no"} or not names & CONTENT_NAMES)
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str, int]]:
-    """(tag path, element numbers, text, linked characters) of each block outside page furniture, in page order."""
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[tuple[int, str], ...], str, int]]:
+    """(tag path, containers, text, linked characters) of each block outside page furniture, in page order.
+
+    A container is named by its number, which rises as elements open, and its tag.
+    """
     blocks, parts, linked = [], [], 0
     stack: list[tuple[str, int, bool, bool]] = []  # tag, number, furniture, inside an article
     number = at = 0
@@ -77,7 +82,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str,
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append((tuple(x[0] for x in stack if x[0] in BLOCKS), tuple(x[1] for x in stack), text, linked))
+                blocks.append((tuple(x[0] for x in stack if x[0] in BLOCKS), tuple((x[1], x[0]) for x in stack if x[0] in CONTAINERS), text, linked))
             parts.clear()
         linked = 0
 
@@ -122,7 +127,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str,
     return blocks
 
 
-def main_text(page: str | None, share: float = 0.15, hold: float = 0.85) -> str:
+def main_text(page: str | None, share: float = 0.15) -> str:
     """The article of one page; see :func:`extract_text`."""
     blocks = text_blocks(page) if page else []
     if not blocks:
@@ -138,20 +143,15 @@ def main_text(page: str | None, share: float = 0.15, hold: float = 0.85) -> str:
     smooth = [sum(raw[max(0, i - 1) : i + 2]) / len(raw[max(0, i - 1) : i + 2]) for i in range(len(raw))]
     fused = [(a * b) ** 0.5 for a, b in zip(raw, smooth)]
     least = share * max(fused)
-    weight = [len(b[2]) - b[3] if f >= least else 0 for b, f in zip(blocks, fused)]
-    held: dict[int, int] = {}
-    for (_, elements, _, _), w in zip(blocks, weight):
-        for e in elements if w > 0 else ():
-            held[e] = held.get(e, 0) + w
-    # Elements are numbered as they open, so the last one that holds enough is the deepest.
-    home = max((e for e, w in held.items() if w >= hold * sum(weight)), default=None)
-    if home is not None:
-        holder = next(b[1] for b in blocks if home in b[1])
-        paragraph = next(b[0] for b in blocks if home in b[1])
-        if holder[-1] == home and len(holder) > 1 and paragraph and paragraph[-1] in ("p", "h1", "h2", "h3", "li", "td", "blockquote", "pre"):
-            home = holder[-2]  # one block outweighs the rest: its neighbours belong to the text
-    chosen = [b for b in blocks if home is None or home in b[1]]
-    return " ".join(b[2] for b in chosen if b[3] <= 0.5 * len(b[2]) or home is None)
+    own = [b[3] <= 0.5 * len(b[2]) for b in blocks]  # not mostly links
+    title = min((b[0][-1] for b, o in zip(blocks, own) if o and b[0] and b[0][-1] in HEADINGS), default="")
+    chosen = [b[1] for b, f, o in zip(blocks, fused, own) if o and (f >= least or b[0][-1:] == (title,))]
+    if not chosen:
+        return " ".join(b[2] for b in blocks)
+    around = sorted(set(chosen[0]).intersection(*chosen[1:]))
+    # An element marked as the article is taken whole, else the innermost container of all chosen blocks.
+    home = next((c for tag in ("article", "main") for c in around if c[1] == tag), around[-1] if around else None)
+    return " ".join(b[2] for b, o in zip(blocks, own) if o and (home is None or home in b[1]))
 
 
 def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:

@@ -25,6 +25,24 @@ def test_article_of_a_page(name):
     assert main_text(PAGES[name]) == f"Head {BODY} Short. {MORE}"
 
 
+LONG = " ".join([BODY, MORE] * 8)
+
+
+@pytest.mark.parametrize("page", [
+    f"<body>{MENU}<article><h1>Head</h1><p><b>{LONG}<br></article></body>",
+    f"<body>{MENU}<article><h1>Head</h1><p><b>{LONG}</b></p></article></body>",
+    f"<body>{MENU}<div><h2>Head</h2><div><p>{LONG}</p></div></div></body>",
+])
+def test_one_long_paragraph_keeps_its_heading(page):
+    assert main_text(page) == f"Head {LONG}"
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "section", "div"])
+def test_a_division_of_the_article_keeps_what_surrounds_it(tag):
+    page = f"<body>{MENU}<{tag}><h1>Head</h1><p>Lead.</p><div><p>{LONG}</p><p>{LONG}</p></div><p>Short.</p></{tag}></body>"
+    assert main_text(page) == f"Head Lead. {LONG} {LONG} Short."
+
+
 def test_text_is_decoded_and_spaced():
     assert main_text("<p>a &amp;lt; b<br>c\n\t d<b>e</b>f &#233;</p><!-- no --><p>5 < 6</p>") == "a &lt; b c def é 5 < 6"
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
