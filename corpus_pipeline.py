@@ -40,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without passages of 400 bytes that repeat; documents of which nothing is left go."""
-    cut = remove_repeats(spark, docs)
+    """Texts without passages of over 50 words or of 400 bytes that repeat; documents of which nothing is left go."""
+    cut = remove_repeats(spark, docs, words=51)
     whole = F.regexp_replace(F.make_valid_utf8(F.col("remaining").cast("string")), "�", "")  # halves of characters at a cut
     text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
     left = cut.withColumn("text", text).where((F.col("n_removed") == 0) | (F.trim("text") != ""))

@@ -27,22 +27,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.llm.shingles import POWERS, mix
+from sylvan.llm.shingles import POWERS, hash_words, mix
 from sylvan.session import run_dir
 
 _BYTE = np.random.default_rng(99).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = np.uint64((1 << 28) - 1)  # the low bits of a key hold the position: the leftmost of equal hashes wins
 
 
-def window_anchors(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, position, first window, last window) of each anchor; windows are numbered by their first byte."""
-    n = len(data)
+def run_hashes(symbols: np.ndarray, n: int) -> np.ndarray:
+    """A hash for each run of ``n`` symbols, which are 64-bit numbers."""
+    up, down = POWERS(len(symbols) + 1)
+    total = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(symbols * up[:-1], out=total[1:])
+    return mix((total[n:] - total[:-n]) * down[: len(symbols) - n + 1])
+
+
+def window_anchors(symbols: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, position, first window, last window) of each anchor; windows are numbered by their first symbol."""
+    n = len(symbols)
     if n < length:
         return (np.zeros(0, np.int64),) * 4
-    up, down = POWERS(n + 1)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[:n], out=total[1:])
-    hashes = mix((total[gram:] - total[:-gram]) * down[: n - gram + 1])
+    hashes = run_hashes(symbols, gram)
     span = length - gram + 1
     count = len(hashes)
     keys = np.full(-(-count // span) * span, ~np.uint64(0))
@@ -145,7 +150,7 @@ def find_repeats(
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [window_anchors(np.frombuffer(t.encode(), np.uint8), length, gram) for t in batch.column(2).to_pylist()]
+            found = [window_anchors(_BYTE[np.frombuffer(t.encode(), np.uint8)], length, gram) for t in batch.column(2).to_pylist()]
             row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             joined = [np.concatenate([f[k] for f in found] or [np.zeros(0, np.int64)]) for k in range(4)]
             yield pa.RecordBatch.from_arrays(
@@ -209,16 +214,65 @@ def find_repeats(
     return ranges.union(counted)
 
 
-def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = 400) -> DataFrame:
+def find_repeated_words(spark: SparkSession, documents: DataFrame, words: int) -> DataFrame:
+    """(doc_id, text_key, begin, end): byte ranges of runs of ``words`` words that repeat, however many bytes they have.
+
+    Words are split at ASCII white space, of which any amount may lie between
+    them.  As with strings, only windows at anchors that occur twice are
+    compared, here by their hashes.  See :func:`find_repeats`.
+    """
+    gram = (words + 1) // 2
+    out = run_dir(spark, "repeated_words")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    texts = texts.where(F.octet_length("text") >= 2 * words - 1)
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [window_anchors(hash_words(np.frombuffer(t.encode(), np.uint8), _BYTE)[0], words, gram) for t in batch.column(2).to_pylist()]
+            row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+            gram_, _, first, last = ([np.concatenate([f[k] for f in found]) for k in range(4)]) if found else [np.zeros(0, np.int64)] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), batch.column(1).take(row), pa.array(gram_), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
+                ["doc_id", "text_key", "gram", "first", "last"])
+
+    texts.mapInArrow(anchors, "doc_id long, text_key long, gram long, first int, last int").write.parquet(f"{out}/anchors")
+    found = spark.read.parquet(f"{out}/anchors")
+    again = found.groupBy("gram").count().where("count > 1").select("gram")
+    marks = found.join(again, "gram").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+        F.collect_set(F.struct("gram", "first", "last")).alias("marks"))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, key, text, own in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes, begin, end = hash_words(np.frombuffer(text.encode(), np.uint8), _BYTE)
+                at = np.concatenate([np.arange(m["first"], m["last"] + 1) for m in own])
+                grams = np.repeat([m["gram"] for m in own], [m["last"] - m["first"] + 1 for m in own])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc_id] * len(at), pa.int64()), pa.array([key] * len(at), pa.int64()), pa.array(grams),
+                     pa.array(run_hashes(hashes, words)[at].view(np.int64)), pa.array(begin[at].astype(np.int32)), pa.array(end[at + words - 1].astype(np.int32))],
+                    ["doc_id", "text_key", "gram", "window", "begin", "end"])
+
+    marked = texts.join(marks, texts["doc_id"].eqNullSafe(marks["id"]) & (texts["text_key"] == marks["key"])).select("doc_id", "text_key", "text", "marks")
+    marked.mapInArrow(windows, "doc_id long, text_key long, gram long, window long, begin int, end int").write.parquet(f"{out}/windows")
+    single = spark.read.parquet(f"{out}/windows")
+    twice = single.groupBy("gram", "window").count().where("count > 1")
+    return single.join(twice, ["gram", "window"], "left_semi").select("doc_id", "text_key", "begin", "end")
+
+
+def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """``documents`` with what is left of each text when all repeated strings of ``length`` bytes are gone.
 
+    With ``words``, repeated runs of so many words go too, if they are shorter.
     Adds n_bytes, n_removed, n_spans (maximal removed runs) and remaining (the
     bytes that are left, in order; a cut may fall within a character).  Every
     occurrence is removed, the first included, as judged on the whole input.  A
     null text counts as empty.  See :func:`find_repeats`.
     """
     added = ["n_bytes", "n_removed", "n_spans", "remaining"]
-    ranges = find_repeats(spark, documents, length).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("_ranges"))
+    ranges = find_repeats(spark, documents, length)
+    if words:
+        ranges = ranges.union(find_repeated_words(spark, documents, words))
+    ranges = ranges.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("_ranges"))
     ranges = ranges.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
     rows = documents.select(*[documents[c] for c in documents.columns if c not in added])
     rows = rows.join(ranges, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")

@@ -38,17 +38,25 @@ class Powers:
 POWERS = Powers()
 
 
-def word_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash for each word of a text's UTF-8 bytes; words are split at ASCII white space and A-Z count as a-z."""
+def hash_words(data: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, begin, end) of each word of a text's UTF-8 bytes; words are split at ASCII white space.
+
+    ``codes`` has an odd 64-bit number for each byte; bytes with one number count as equal.
+    """
     inside = np.concatenate([[False], ~_BLANK[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), starts, ends
     up, down = POWERS(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(codes[data] * up[:-1], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts, ends
+
+
+def word_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash for each word of a text's UTF-8 bytes; A-Z count as a-z."""
+    return hash_words(data, _BYTE)[0]
 
 
 def shingle_set(text: str | None, words: int = 5) -> np.ndarray:

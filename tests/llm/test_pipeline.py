@@ -1,7 +1,7 @@
 """The stages on documents with planted cases."""
 
 import corpus_pipeline
-from tests.llm.rows import prose
+from tests.llm.rows import documents, prose
 
 
 def test_planted_documents_go_and_clean_ones_stay(spark, tmp_path):
@@ -34,6 +34,13 @@ def test_planted_documents_go_and_clean_ones_stay(spark, tmp_path):
     assert set(docs.columns) >= {"doc_id", "taken"} and docs.count() > 30
 
 
+def test_repeated_passages_of_over_50_words_are_cut(spark):
+    over, under = "a b c d e f g h i j ".split() * 5 + ["k"], [f"w{i}" for i in range(50)]
+    texts = [(i, " ".join([f"start{i}", *passage, f"end{i}"])) for i, passage in enumerate([over, over, under, under])]
+    got = {r["doc_id"]: r["text"].split() for r in corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "").collect()}
+    assert got == {0: ["start0", "end0"], 1: ["start1", "end1"], 2: texts[2][1].split(), 3: texts[3][1].split()}
+
+
 def test_run_equals_the_stages(spark, tmp_path):
     spark.createDataFrame([(1, "a b c", "en", "s", 5)], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")

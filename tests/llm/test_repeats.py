@@ -44,5 +44,15 @@ def test_equals_the_count_of_every_window(spark, most, monkeypatch):
     assert sorted(rows, key=str) == by_force(texts)
 
 
+def test_runs_of_words_go_whatever_their_bytes(spark):
+    run = [f"{chr(97 + i)}" for i in range(12)]
+    texts = [(1, "one " + " ".join(run) + " two"), (2, "three\n" + "\n ".join(run) + " four"), (3, "five " + " ".join(run[:11]) + " six"),
+             (4, " ".join(run[:6]) + " x " + " ".join(run[6:])), (5, None), (6, " ".join(run).upper()), (None, "é " * 12 + "end")]
+    got = {r["doc_id"]: bytes(r["remaining"]).decode().split() for r in remove_repeats(spark, documents(spark, texts), words=12).collect()}
+    assert got[1] == ["one", "two"] and got[2] == ["three", "four"]
+    assert all(got[i] == (t or "").split() for i, t in texts if i not in (1, 2))
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark, documents(spark, [])).count() == 0
+    assert remove_repeats(spark, documents(spark, []), words=51).count() == 0
