@@ -32,8 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; rows that repeat a doc_id and its text count as one."""
-    groups = near_duplicates(spark, docs)
+    """One document of each group that shares 80 % of its shingles; rows that repeat a doc_id and its text count as one."""
+    groups = near_duplicates(spark, docs, percent=80)
     kept = _without(docs, groups.where(~F.col("kept")))
     repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept

@@ -34,6 +34,13 @@ def test_planted_documents_go_and_clean_ones_stay(spark, tmp_path):
     assert set(docs.columns) >= {"doc_id", "taken"} and docs.count() > 30
 
 
+def test_near_copies_from_80_percent_on_go(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles, of which a new ending of n words changes n
+    texts = [(1, " ".join(words)), (2, " ".join(words[:94] + [f"x{i}" for i in range(10)])), (3, " ".join(words[:60] + [f"y{i}" for i in range(44)]))]
+    got = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "").collect()
+    assert sorted(r["doc_id"] for r in got) == [1, 3]
+
+
 def test_repeated_passages_of_over_50_words_are_cut(spark):
     over, under = "a b c d e f g h i j ".split() * 5 + ["k"], [f"w{i}" for i in range(50)]
     texts = [(i, " ".join([f"start{i}", *passage, f"end{i}"])) for i, passage in enumerate([over, over, under, under])]
