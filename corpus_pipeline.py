@@ -2,16 +2,16 @@
 
 ``STAGES`` lists (name, function).  Each function takes (spark, docs, sf_dir),
 where ``sf_dir`` is the folder of the other tables, and returns the documents it
-keeps; the last returns what the mixture takes of them.
+keeps; the last adds how many words the mixture takes of each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvan.llm.decontaminate import find_contamination
-from sylvan.llm.mixture import mix_sources
+from sylvan.llm.mixture import count_words, mix_sources
 from sylvan.llm.near_duplicates import near_duplicates
 from sylvan.llm.repeats import remove_repeats
 from sylvan.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
@@ -25,6 +25,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(out, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
 
 
+def _ids_repeat(docs: DataFrame) -> bool:
+    return docs.groupBy("doc_id").count().where("count > 1").limit(1).count() > 0
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic."""
     model = fit_toxicity(labelled_texts(docs, read_table(spark, sf_dir, "labels"), "toxic"))
@@ -35,8 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each group that shares 80 % of its shingles; rows that repeat a doc_id and its text count as one."""
     groups = near_duplicates(spark, docs, percent=80)
     kept = _without(docs, groups.where(~F.col("kept")))
-    repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
+    return kept.dropDuplicates(["doc_id", "text"]) if _ids_repeat(docs) else kept
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +58,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mixture uses, each with the number of words to take from it."""
-    return mix_sources(docs).where("taken > 0")
+    """The documents that the mixture uses, each with its text and the number of words to take from it."""
+    sized, taken = docs.withColumn("size", count_words(F.col("text"))), mix_sources(docs)
+    key = ["doc_id", "source", "size"]
+    if _ids_repeat(docs):  # rows that agree in the key are told apart by number
+        number = lambda order: F.row_number().over(Window.partitionBy("doc_id", "source", "size").orderBy(order))
+        sized, taken = sized.withColumn("number", number("text")), taken.withColumn("number", number(F.desc("taken")))
+        key.append("number")
+    taken = taken.where("taken > 0").withColumnsRenamed({k: f"_{k}" for k in key})
+    same = [sized[k].eqNullSafe(taken[f"_{k}"]) for k in key]
+    return sized.join(taken, same).select(*docs.columns, "size", "source_size", "target", "taken")
 
 
 STAGES = [

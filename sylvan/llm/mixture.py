@@ -11,12 +11,17 @@ totals are summed first, and each range is then summed by itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def count_words(text: Column) -> Column:
+    """Runs of characters other than ASCII white space; null has none."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_epochs: int = 3) -> DataFrame:
     """(source, source_size, target) from (source, source_size).
 
@@ -57,8 +62,7 @@ def mix_sources(
 
     ``range_docs`` bounds the rows that one task sums, about.
     """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    rows = documents.select("doc_id", "source", size.alias("size")).groupBy("doc_id", "source", "size").agg(F.count("*").alias("copies"))
+    rows = documents.select("doc_id", "source", count_words(F.col("text")).alias("size")).groupBy("doc_id", "source", "size").agg(F.count("*").alias("copies"))
     rows = rows.withColumn("key", F.xxhash64(F.lit(seed), "doc_id", "size"))
 
     totals = rows.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size"), F.count("*").alias("n"))

@@ -32,6 +32,13 @@ def test_planted_documents_go_and_clean_ones_stay(spark, tmp_path):
     assert all(seen[2][i] == t for i, t in clean.items())
     assert set(seen[3]) == set(seen[2]) - {104}
     assert set(docs.columns) >= {"doc_id", "taken"} and docs.count() > 30
+    assert all(r["text"] == seen[3][r["doc_id"]] and r["taken"] > 0 for r in docs.collect())
+
+
+def test_the_mixture_has_every_text_once(spark):
+    texts = [(1, "a b"), (1, "c d"), (1, "c d"), (2, "e f g"), (None, "h")]
+    got = corpus_pipeline.mix(spark, documents(spark, texts), "").collect()
+    assert sorted((r["text"], r["taken"]) for r in got) == [("a b", 2), ("c d", 2), ("c d", 2), ("e f g", 3), ("h", 1)]
 
 
 def test_near_copies_from_80_percent_on_go(spark):
