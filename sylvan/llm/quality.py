@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs limit false rejection.
 
 Each text is described by counts.  Fixed base rules reject the plainly bad.
-Further measures get a cutoff for each stratum (language): the strictest one at
-which, by an exact binomial bound on labelled holdouts, good documents are
-rejected no more often than allowed.  The error probability is shared out over
-all strata, measures and cutoffs tried, so the guarantee holds for all at once.
+Further measures get cutoffs for each stratum (language), as strict as can be
+while, by an exact binomial bound on labelled holdouts, all of them together
+reject good documents no more often than allowed.  The error probability is
+shared out over all strata and all combinations of cutoffs, so the guarantee
+holds for whichever is chosen.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 BINS = 100
+MEASURES = ("symbols", "repeats", "duplicate_lines", "long_words", "short_words")  # the first ones need the fewest labels
 
 
 def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
@@ -90,25 +92,40 @@ def upper_bound(rejected: int, n: int, error: float) -> float:
 
 
 def choose_cutoffs(good: list[tuple[str | None, str, int, int]], most_rejected: float, error: float) -> dict[tuple[str | None, str], int]:
-    """The strictest safe bin for each stratum and measure.
+    """Strict bins for each stratum and measure that are safe together.
 
     ``good`` has (stratum, measure, bin, good documents).  A document is
-    rejected if its bin is above the cutoff.  Cutoffs are tried from the
-    laxest on and the first unsafe one ends the search; a pair without a safe
-    cutoff is left out and rejects nothing.
+    rejected if its bin is above the cutoff of any measure.  Cutoffs start where
+    they reject nothing, and the one whose next step rejects the fewest good
+    documents is lowered until no step is safe.  A document that two measures
+    reject counts twice, so the true share is never higher.
+
+    More measures mean more combinations to vouch for: a stratum with few
+    labels uses the first measures only, or none, and what is left out rejects
+    nothing.
     """
-    tables: dict = {}
+    strata: dict = {}
     for stratum, measure, at, n in good:
-        tables.setdefault((stratum, measure), np.zeros(BINS + 1, np.int64))[at] += n
-    each = error / max(1, len(tables) * BINS)
+        strata.setdefault(stratum, {}).setdefault(measure, np.zeros(BINS + 1, np.int64))[at] += n
     cutoffs = {}
-    for key, counts in tables.items():
-        n, above = int(counts.sum()), 0
-        for cut in range(BINS - 1, -1, -1):
-            above += int(counts[cut + 1])
-            if upper_bound(above, n, each) > most_rejected:
-                break
-            cutoffs[key] = cut
+    for stratum, tables in strata.items():
+        names = sorted(tables, key=MEASURES.index)
+        n = int(tables[names[0]].sum())
+        each = lambda k: error / len(strata) / (BINS + 1) ** k
+        while names and upper_bound(0, n, each(len(names))) > most_rejected:
+            names.pop()
+        if not names:
+            continue
+        left, over = 0, n  # the most rejections that are safe lie from left to below over
+        while over - left > 1:
+            mid = (left + over) // 2
+            left, over = (mid, over) if upper_bound(mid, n, each(len(names))) <= most_rejected else (left, mid)
+        cut = dict.fromkeys(names, BINS)
+        while open_ := [m for m in names if cut[m] > 0 and tables[m][cut[m]] <= left]:
+            m = min(open_, key=lambda m: tables[m][cut[m]])
+            left -= int(tables[m][cut[m]])
+            cut[m] -= 1
+        cutoffs |= {(stratum, m): at for m, at in cut.items() if at < BINS}
     return cutoffs
 
 
@@ -122,7 +139,7 @@ def keep_by_risk(
     """``described`` with base_failed and kept.
 
     ``labels`` holds doc_id and quality (1: good).  With probability
-    1 - ``error``, in no stratum does any measure reject more than
+    1 - ``error``, in no stratum do the measures together reject more than
     ``most_rejected`` of the good documents that pass the base rules.  Strata
     are few, as languages are; a null stratum is one of its own.  Without
     enough labels a stratum rejects nothing beyond the base rules.

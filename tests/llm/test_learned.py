@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from sylvan.llm.language import fit_languages, identify_language
-from sylvan.llm.quality import choose_cutoffs, describe_texts, keep_by_risk, text_counts, upper_bound
+from sylvan.llm.quality import MEASURES, choose_cutoffs, describe_texts, keep_by_risk, text_counts, upper_bound
 from sylvan.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.rows import documents, prose
 
@@ -81,6 +81,13 @@ def test_cutoffs_need_enough_labels():
     assert choose_cutoffs(good, 0.05, 0.05) == {("en", "symbols"): 0, (None, "symbols"): 1}
 
 
+def test_all_measures_together_reject_few_good_documents():
+    rows = [("en", m, at, n) for m in MEASURES for at, n in ((10, 95_500), (50, 4_500))]  # each measure finds others too high
+    cutoffs = choose_cutoffs(rows, 0.05, 0.05)
+    assert sum(n for _, m, at, n in rows if at > cutoffs["en", m]) <= 5_000
+    assert min(cutoffs.values()) == 10
+
+
 def test_bad_texts_go_and_good_ones_stay(spark):
     good = [(i, prose(i, 80)) for i in range(600)]
     bad = [(1000 + i, " ".join(f"{w}###" for w in prose(i + 5000, 80).split())) for i in range(50)]
