@@ -18,6 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sylvan.llm.sampling import sample_classes
+from sylvan.session import run_dir
+
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 
@@ -46,22 +49,26 @@ class LanguageModel:
 
 
 def _log_shares(counts: list[Counter]) -> tuple[list[str], np.ndarray]:
+    """The names counted and the log of each one's share in each language.
+
+    A name that a language lacks has the same small share in all of them, so a
+    language with few texts doesn't gain by what it never showed.
+    """
     names = sorted(set().union(*counts))
     table = np.array([[c[k] for c in counts] for k in names], float).reshape(len(names), len(counts))
-    return names, np.log((table + 0.1) / (table.sum(axis=0) + 1.0))
+    total = table.sum(axis=0)
+    return names, np.log(table / np.maximum(total, 1.0) + 0.1 / (total.max(initial=0) + 1.0))
 
 
 def fit_languages(labelled: DataFrame, max_docs: int = 20_000, max_words: int = 200_000, longest: int = 4) -> LanguageModel:
     """Learn from ``labelled`` (text, lang).
 
-    It reads about ``max_docs`` rows, drawn evenly by a hash of the text, and
-    keeps the ``max_words`` most frequent pairs of language and word.  Rows
-    with a null text or language teach nothing.
+    Of each language it reads about ``max_docs`` rows, drawn evenly by a hash of
+    the text, and keeps the ``max_words`` most frequent words.  Rows with a null
+    text or language teach nothing.
     """
     rows = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    n = rows.count()
-    if n > max_docs:
-        rows = rows.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * max_docs / n))
+    rows = sample_classes(rows, "lang", "text", max_docs).select("text", "lang")
 
     def count(batches):
         for batch in batches:
@@ -72,11 +79,14 @@ def fit_languages(labelled: DataFrame, max_docs: int = 20_000, max_words: int =
             yield pa.RecordBatch.from_pandas(pd.DataFrame(flat, columns=["lang", "word", "n"]).astype({"n": "int64"}), preserve_index=False)
 
     counted = rows.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "lang", "word").limit(max_words).collect()
-    languages = sorted({r["lang"] for r in top})
+    path = run_dir(labelled.sparkSession, "language_words")
+    counted.write.parquet(path)
+    counted = labelled.sparkSession.read.parquet(path)
+    languages = sorted(r["lang"] for r in counted.select("lang").distinct().collect())
+    most = lambda lang: counted.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(max_words).collect()
     words = {lang: Counter() for lang in languages}
     grams = [{lang: Counter() for lang in languages} for _ in range(longest + 1)]
-    for r in top:
+    for r in (r for lang in languages for r in most(lang)):
         lang, k, marked = r["lang"], r["n"], f"<{r['word']}>"
         words[lang][r["word"]] += k
         for n in range(1, min(longest, len(marked)) + 1):

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sylvan.llm.sampling import sample_classes
 from sylvan.session import run_dir
 
 WORD = re.compile(r"\w+")
@@ -50,15 +51,6 @@ class SentenceModel:
         return 1 - clean, max(found, key=lambda x: x[1])[0] if found else None
 
 
-def _sample(labelled: DataFrame, max_docs: int) -> DataFrame:
-    """About ``max_docs`` rows at most, picked by a hash of the text."""
-    n = labelled.count()
-    if n <= max_docs:
-        return labelled
-    share = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
-    return labelled.where(share < int(1_000_000 * max_docs / n))
-
-
 def _words_of(batches):
     for batch in batches:
         words, labels = [], []
@@ -69,11 +61,12 @@ def _words_of(batches):
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(labels, pa.int32())], ["word", "label"])
 
 
-def _fit(bags: list[list[list[int]]], y: np.ndarray, n_words: int, steps: int) -> tuple[np.ndarray, float]:
-    """Weights and bias that maximise the likelihood of the labels under the noisy-or."""
-    doc = np.array([i for i, bag in enumerate(bags) for _ in bag], dtype=np.int64)
-    word = np.array([w for bag in bags for s in bag for w in s], dtype=np.int64)
-    of = np.repeat(np.arange(len(doc)), [len(s) for bag in bags for s in bag])
+def _fit(bags: pa.ListArray, y: np.ndarray, weight: np.ndarray, n_words: int, steps: int) -> tuple[np.ndarray, float]:
+    """Weights and bias that maximise the weighted likelihood of the labels under the noisy-or."""
+    sentences = bags.flatten()
+    doc = np.repeat(np.arange(len(bags), dtype=np.int32), bags.value_lengths())
+    of = np.repeat(np.arange(len(doc), dtype=np.int32), sentences.value_lengths())
+    word = sentences.flatten().to_numpy()
     theta, bias = np.full(n_words, 1.0), -2.0
     m, v = np.zeros(n_words + 1), np.zeros(n_words + 1)
     for step in range(1, steps + 1):
@@ -81,7 +74,7 @@ def _fit(bags: list[list[list[int]]], y: np.ndarray, n_words: int, steps: int) -
         p = np.clip(1 / (1 + np.exp(-z)), 1e-9, 1 - 1e-9)
         log_clean = np.bincount(doc, np.log1p(-p), len(y)) - 1e-4
         toxic = -np.expm1(log_clean)
-        pull = np.where(y[doc] == 1, -(1 - toxic[doc]) / toxic[doc], 1.0) * p
+        pull = np.where(y[doc] == 1, -(1 - toxic[doc]) / toxic[doc], 1.0) * p * weight[doc]
         grad = np.append(np.bincount(word, pull[of], n_words) + 0.05 * theta, pull.sum() + 0.05 * bias)
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         move = 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
@@ -92,18 +85,21 @@ def _fit(bags: list[list[list[int]]], y: np.ndarray, n_words: int, steps: int) -
 def fit_toxicity(
     labelled: DataFrame, max_docs: int = 20_000, max_words: int = 2_000, min_evidence: float = 20.0, steps: int = 300
 ) -> SentenceModel:
-    """Fit the sentence model to ``labelled`` (text, toxic 0/1).
+    """Fit the sentence model to ``labelled`` (text, toxic 0/1, and weight if rows stand for several).
 
-    It learns from ``max_docs`` labelled rows, about, drawn evenly by hash.
+    It learns from ``max_docs`` rows of each label, about, drawn evenly by hash,
+    and weighs them so that both labels keep their shares.
     Words enter by a likelihood-ratio test of documents with against documents
     without them (``min_evidence``), at most ``max_words``.  Rows with a null
     text or label teach nothing; without labels of both kinds the model has no
     words and scores every text alike, at the share of toxic labels.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    rows = _sample(rows, max_docs)
-    count = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    bad, good = count.get(1, 0), count.get(0, 0)
+    stands_for = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
+    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic"), stands_for.alias("for")).where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
+    rows = sample_classes(rows, "toxic", "text", max_docs)
+    rows = rows.select("text", "toxic", (F.col("weight") * F.col("for")).alias("weight"))
+    count = {r["toxic"]: (r["n"], r["w"]) for r in rows.groupBy("toxic").agg(F.count("*").alias("n"), F.sum("weight").alias("w")).collect()}
+    (bad, all_bad), (good, all_good) = count.get(1, (0, 0.0)), count.get(0, (0, 0.0))
     if not bad or not good:
         return SentenceModel({}, 0.0, min(bad, 1) * 0.999 if bad + good else 0.0)
 
@@ -116,20 +112,21 @@ def fit_toxicity(
     telling = seen.where(F.col("a") * good > F.col("b") * bad).withColumn("gain", gain).where(F.col("gain") >= min_evidence)
     vocabulary = [r["word"] for r in telling.orderBy(F.desc("gain"), "word").limit(max_words).collect()]
     if not vocabulary:
-        return SentenceModel({}, 0.0, min(0.49, bad / (bad + good)))
+        return SentenceModel({}, 0.0, min(0.49, all_bad / (all_bad + all_good)))
     index = {w: i for i, w in enumerate(vocabulary)}
 
     def evidence(batches):
         for batch in batches:
             bags = [[ids for s in SENTENCE_END.split(t) if (ids := sorted({index[w] for w in WORD.findall(s.lower()) if w in index}))]
                     for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(bags, pa.list_(pa.list_(pa.int32()))), batch.column(1)], ["bag", "toxic"])
-
-    got = rows.mapInArrow(evidence, "bag array<array<int>>, toxic int").where(F.size("bag") > 0).collect()
-    y = np.array([r["toxic"] for r in got])
-    theta, bias = _fit([r["bag"] for r in got], y, len(vocabulary), steps)
-    silent = bad - int(y.sum())
-    background = min(0.49, (silent + 0.5) / (bad + good - len(got) + 1))
+            yield pa.RecordBatch.from_arrays([pa.array(bags, pa.list_(pa.list_(pa.int32()))), batch.column(1), batch.column(2)], ["bag", "toxic", "weight"])
+
+    got = rows.mapInArrow(evidence, "bag array<array<int>>, toxic int, weight double").where(F.size("bag") > 0).toArrow()
+    bags, y, weight = (pa.concat_arrays(c.chunks) for c in got.columns)
+    y, weight = y.to_numpy(), weight.to_numpy()
+    theta, bias = _fit(bags, y, weight, len(vocabulary), steps)
+    silent = all_bad - float(weight[y == 1].sum())
+    background = min(0.49, (silent + 0.5) / (all_bad + all_good - float(weight.sum()) + 1))
     return SentenceModel({w: float(t) for w, t in zip(vocabulary, theta) if t > 1e-3}, bias, background)
 
 
@@ -152,7 +149,9 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_docs: int = 20_000) -> DataFrame:
-    """(doc_id, text, label) of about ``max_docs`` documents with one known label, drawn evenly by a hash of their ids.
+    """(doc_id, text, label, weight) of about ``max_docs`` documents for each value of the label, drawn by a hash of their ids.
+
+    A row's weight is the number of labelled documents that it stands for.
 
     Ids with conflicting labels are left out.  As the ids drawn are few, they
     are broadcast to the documents, whose texts stay where they are; the texts
@@ -160,9 +159,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_docs
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(
         F.min(label).alias(label), F.max(label).alias("other")).where(F.col(label) == F.col("other")).select("doc_id", label)
-    n = known.count()
-    if n > max_docs:
-        known = known.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * max_docs / n))
+    known = sample_classes(known, label, "doc_id", max_docs)
     path = run_dir(documents.sparkSession, "labelled_texts")
     documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").write.parquet(path)
     return documents.sparkSession.read.parquet(path)

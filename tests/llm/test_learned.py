@@ -7,7 +7,7 @@ import pytest
 
 from sylvan.llm.language import fit_languages, identify_language
 from sylvan.llm.quality import MEASURES, choose_cutoffs, describe_texts, keep_by_risk, text_counts, upper_bound
-from sylvan.llm.toxicity import fit_toxicity, score_toxicity
+from sylvan.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from tests.llm.rows import documents, prose
 
 INSULTS = ("fool", "scum", "trash")  # made-up toxic texts are prose with one of these
@@ -35,6 +35,22 @@ def test_toxic_sentences_are_found_in_unseen_documents(spark):
     assert all(any(w in r["toxic_sentence"] for w in INSULTS) for r in got if r["toxic"])
 
 
+def test_rare_toxic_texts_are_learned_from_a_large_table(spark):
+    clean = [(prose(i, 30), 0) for i in range(6000)]
+    toxic = [(prose(-i, 20) + f". You {INSULTS[0]}. " + prose(i + 9000, 5), 1) for i in range(1, 41)]
+    model = fit_toxicity(spark.createDataFrame(clean + toxic, "text string, toxic int"), max_docs=300)
+    assert model.score(f"{prose(-99, 20)}. Such a {INSULTS[0]}.")[0] >= 0.5
+    assert model.score(prose(-98, 30))[0] < 0.02
+
+
+def test_labels_are_drawn_by_class(spark):
+    docs = documents(spark, [(i, f"text {i}") for i in range(3000)])
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(3000)], "doc_id long, toxic int")
+    got = labelled_texts(docs, labels, "toxic", max_docs=100).collect()
+    assert sum(r["toxic"] for r in got) == 20 and 60 < len(got) - 20 < 140
+    assert {(r["toxic"], round(r["weight"], 6)) for r in got} == {(1, 1.0), (0, 29.8)}
+
+
 @pytest.mark.parametrize("labels", [[], [("good text", 0)], [("bad text", 1)]])
 def test_toxicity_without_both_labels(spark, labels):
     model = fit_toxicity(spark.createDataFrame(labels, "text string, toxic int"))
@@ -52,6 +68,14 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    rare = "tréð og skógur með vex fjall".split()
+    known = [(prose(i, 30), "en") for i in range(6000)] + [(prose(i, 12, rare), "is") for i in range(5)]
+    model = fit_languages(spark.createDataFrame(known, "text string, lang string"), max_docs=200, max_words=60)
+    texts = [(0, prose(-1, 12, rare)), (1, prose(-2, 12)), (2, prose(-3, 200))]
+    assert [r["lang_pred"] for r in sorted(identify_language(documents(spark, texts), model).collect())] == ["is", "en", "en"]
+
+
 def counts_by_force(text):
     text = text or ""
     words = text.encode().split()
