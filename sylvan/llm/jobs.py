@@ -12,9 +12,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylvan.llm.clustering import cluster_vectors, describe_clusters
 from sylvan.llm.decontaminate import find_contamination
 from sylvan.llm.extract import extract_text
 from sylvan.llm.language import fit_languages, identify_language
+from sylvan.llm.manifest import build_manifest
 from sylvan.llm.mixture import mix_sources
 from sylvan.llm.near_duplicates import near_duplicates
 from sylvan.llm.quality import describe_texts, keep_by_risk
@@ -22,6 +24,7 @@ from sylvan.llm.repeats import remove_repeats
 from sylvan.llm.tokens import count_tokens, zipf_scores
 from sylvan.llm.toxicity import fit_toxicity, fold, labelled_texts, score_toxicity
 from sylvan.llm.warc import read_archives, write_archives
+from sylvan.llm.wavelet import read_token_shards, write_token_shards
 from sylvan.session import run_dir
 from sylvan.sources.tables import read_table
 
@@ -94,3 +97,23 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that repeat in the corpus."""
     cut = remove_repeats(spark, read_table(spark, root, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def token_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document's byte-level token ids to shards and list the documents that the shards hold."""
+    folder = run_dir(spark, "token_shards")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_shards(read_table(spark, root, "documents"), f"{folder}/shards", tokenizer).write.parquet(f"{folder}/listing")
+    return read_token_shards(spark.read.parquet(f"{folder}/listing"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The hash tree of all documents, with proofs checked against texts of which a fifth are altered."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return build_manifest(spark, read_table(spark, root, "documents"), altered)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every whole embedding, with the spread and the centroid of its cluster."""
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    return describe_clusters(*cluster_vectors(spark, read_table(spark, root, "embeddings"), order))
