@@ -178,7 +178,7 @@ class PieceEncoder:
     it, one that starts with a space for the rest of the key as it is.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most_pieces: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, most_pieces: int = 300_000):
         self.tokenizer, self.most = tokenizer, most_pieces
         self.spaced = np.zeros(tokenizer.get_vocab_size(), bool)  # ids that start with a space
         self.spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
@@ -231,8 +231,8 @@ class PieceEncoder:
             self._forget()
         new: list[str] = []
         found = [self._rows(t, new) for t in texts]
-        if new:
-            self._learn(new)
+        for i in range(0, len(new), 10_000):  # the tokenizer's own results take far more memory than the ids
+            self._learn(new[i : i + 10_000])
         counts = np.fromiter(map(len, found), np.int64, len(found))
         rows = np.fromiter(chain.from_iterable(found), np.int64, int(counts.sum()))
         sizes = self.ends[rows] - self.begins[rows]
