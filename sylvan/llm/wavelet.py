@@ -37,6 +37,31 @@ CUT = re.compile(r"(?<=\S)(?= \S)")
 SPACE = "Ġ"  # how byte-level vocabularies write a space
 
 
+STEP = 1 << 16  # values moved at once: few enough to stay in the processor's cache
+
+
+def _part(values: np.ndarray, bit: np.ndarray, zeros: int) -> np.ndarray:
+    """The values without the bit, then those with it, both in order; ``zeros`` of them lack it."""
+    out, at = np.empty_like(values), [0, zeros]
+    for i in range(0, len(values), STEP):
+        for side, mask in enumerate((~bit[i : i + STEP], bit[i : i + STEP])):
+            found = np.compress(mask, values[i : i + STEP])
+            out[at[side] : at[side] + len(found)] = found
+            at[side] += len(found)
+    return out
+
+
+def _unpart(values: np.ndarray, bit: np.ndarray, zeros: int) -> np.ndarray:
+    """Undo :func:`_part`."""
+    out, at = np.empty_like(values), [0, zeros]
+    for i in range(0, len(values), STEP):
+        for side, mask in enumerate((~bit[i : i + STEP], bit[i : i + STEP])):
+            places = np.flatnonzero(mask)
+            out[i + places] = values[at[side] : at[side] + len(places)]
+            at[side] += len(places)
+    return out
+
+
 @dataclass
 class WaveletMatrix:
     """``size`` ids; ``planes`` hold 64-bit words, ``ones`` the set bits before each block and in all."""
@@ -56,7 +81,7 @@ class WaveletMatrix:
             planes.append(packed.view("<u8"))
             counts = np.bitwise_count(planes[-1]).reshape(blocks, WORDS).sum(axis=1, dtype=np.int64)
             ones.append(np.concatenate([[0], np.cumsum(counts)]))
-            ids = np.concatenate([np.compress(~bit, ids), np.compress(bit, ids)])
+            ids = _part(ids, bit, len(ids) - int(counts.sum()))
         return cls(len(ids), planes, ones)
 
     def _rank(self, plane: int, at: np.ndarray) -> np.ndarray:
@@ -123,10 +148,8 @@ class WaveletMatrix:
         ids = np.zeros(self.size, np.uint32)
         for p in reversed(range(len(self.planes))):
             bit = np.unpackbits(self.planes[p].view(np.uint8), count=self.size, bitorder="little").view(bool)
-            above = np.empty_like(ids)
-            above[np.flatnonzero(~bit)] = ids[: self._zeros(p)]
-            above[np.flatnonzero(bit)] = ids[self._zeros(p) :] | np.uint32(1 << (len(self.planes) - 1 - p))
-            ids = above
+            ids[self._zeros(p) :] |= np.uint32(1 << (len(self.planes) - 1 - p))
+            ids = _unpart(ids, bit, self._zeros(p))
         return ids
 
 
