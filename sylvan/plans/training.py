@@ -33,21 +33,23 @@ def _prepared(spark: SparkSession, root: str):
     return plots, preds, tr.long_plots(plots, preds)
 
 
-def split_complete_plots(spark: SparkSession, long: DataFrame) -> DataFrame:
-    """The train/test split of the plots that have every predictor.
+def split_plots(spark: SparkSession, long: DataFrame, complete_first: bool = False) -> DataFrame:
+    """The train/test split of the plots, of which those with every predictor are returned.
 
-    Incomplete plots go first, so bins and shares are those of the plots that
-    are used.  The split is written once, as every fit and error reads it.
+    It is the one of :func:`stratified_split`, over all labelled plots, unless
+    ``complete_first``: then incomplete plots go before the split, so that bins and
+    shares are those of the plots that are used.  The split is written once, as
+    every fit and error reads it.
     """
-    split = tr.stratified_split(tr.quantile_bins(long.filter("complete")), seed=SPLIT_SEED)
+    split = tr.stratified_split(tr.quantile_bins(long.filter("complete") if complete_first else long), seed=SPLIT_SEED)
     path = run_dir(spark, "plot_split")
     split.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).filter("complete")
 
 
-def _split(spark: SparkSession, root: str):
+def _split(spark: SparkSession, root: str, complete_first: bool = False):
     plots, preds, long = _prepared(spark, root)
-    return plots, preds, split_complete_plots(spark, long)
+    return plots, preds, split_plots(spark, long, complete_first)
 
 
 def target_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +200,7 @@ def train_target_models(spark: SparkSession, root: str, out_path: str | None = N
     published term format), calibration rows and calibrated predictions for all
     used plots are written under ``out_path``.
     """
-    _, preds, split = _split(spark, root)
+    _, preds, split = _split(spark, root, complete_first=True)
     train, test, stats = _fold_stats(split)
     models = {}
     for t, folds in stats.items():
