@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sylvan.operators.ranking import numbered
 from sylvan.session import run_dir
 
 FANOUT = 16
@@ -83,16 +84,6 @@ def _place_copies(placed: DataFrame, ranges: DataFrame) -> DataFrame:
     return placed.join(ranges, ["tree", "range"], "left_anti").unionByName(moved.select(placed.columns))
 
 
-def number_rows(rows: DataFrame, by: str, folder: str) -> DataFrame:
-    """``rows`` with place, counted from 0 in order of ``by``; no task sees more than its range."""
-    rows.repartitionByRange(by).sortWithinPartitions(by).withColumn("_at", F.monotonically_increasing_id()).write.parquet(folder)
-    stored = rows.sparkSession.read.parquet(folder).withColumn("_part", F.shiftright("_at", 33))
-    parts = stored.groupBy("_part").count()  # a row for each task that wrote
-    parts = parts.select("_part", F.coalesce(F.sum("count").over(_before(Window.orderBy("_part"))), F.lit(0)).alias("_earlier"))
-    place = F.col("_earlier") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
-    return stored.join(parts, "_part").withColumn("place", place).drop("_at", "_part", "_earlier")
-
-
 def _level_above(nodes: Column) -> Column:
     runs = F.sequence(F.lit(0), F.floor((F.size(nodes) - 1) / FANOUT).cast("int"))
     return F.transform(runs, lambda r: F.sha2(F.array_join(F.slice(nodes, r * FANOUT + 1, F.lit(FANOUT)), ""), 256))
@@ -189,8 +180,8 @@ def build_manifest(spark: SparkSession, documents: DataFrame, tampered: Column)
 
     leaves = placed.select("tree", "place", "size", F.col("leaf").alias("hash"), F.struct("doc_id", "source", "changed").alias("kept"))
     subroots, trees = climb(leaves, f"{folder}/trees")
-    sources = number_rows(subroots, "tree", f"{folder}/sources")
-    top = sources.select(F.lit("").alias("tree"), "place", F.lit(subroots.count()).alias("size"), "hash", F.struct(F.col("tree").alias("name")).alias("kept"))
+    sources = numbered(subroots, "tree")
+    top = sources.select(F.lit("").alias("tree"), F.col("position").alias("place"), F.lit(subroots.count()).alias("size"), "hash", F.struct(F.col("tree").alias("name")).alias("kept"))
     roots, whole = climb(top, f"{folder}/top")
 
     root = roots.select("tree", F.col("hash").alias("root"), F.array().cast(NO_SIBLINGS).alias("above"))
