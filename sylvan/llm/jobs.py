@@ -96,7 +96,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that repeat in the corpus."""
     cut = remove_repeats(spark, read_table(spark, root, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("remaining", 256).alias("kept_sha256"))
+    text = F.regexp_replace(F.make_valid_utf8(F.col("remaining").cast("string")), "�", "")  # halves of characters at a cut
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("remaining", 256).alias("kept_sha256"),
+                      F.when(F.col("n_removed") > 0, text).otherwise(F.coalesce("text", F.lit(""))).alias("text"))
 
 
 def token_shards(spark: SparkSession, root: str) -> DataFrame:

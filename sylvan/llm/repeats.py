@@ -1,20 +1,17 @@
 """Remove long byte strings that repeat anywhere in a corpus.
 
-Sorting every suffix of a corpus is out of reach, and it isn't needed.  Each
-window of ``length`` bytes is represented by its anchor, the smallest k-gram
+Each window of ``length`` bytes is represented by its anchor, the smallest k-gram
 hash in it; equal windows have equal anchors at equal offsets.  So only the
-suffixes at anchors that occur twice are ordered, and each anchor's suffixes by
+suffixes at anchors that occur twice are sorted, and each anchor's suffixes by
 themselves:
 
-* Every task contributes its suffixes as one shard.  Shards are merged as
-  Burrows-Wheeler transforms are, by refining their interleave: all suffixes of
-  an anchor start in one block, and each pass splits the blocks by the next
-  symbol until they are alone or the window's length is reached.
+* Spark brings the suffixes of an anchor together from all tasks.  They are
+  sorted there, eight bytes at a time, until they differ or the window's length
+  is reached.
 * Common prefixes of neighbours give, for every length, the intervals of
   suffixes that repeat.
 * Windows that begin before the anchor follow from this order by stepping one
-  byte to the left at a time, as a transform's last-to-first mapping does.  No
-  suffix is sorted again.
+  byte to the left at a time, without another sort.
 """
 
 from __future__ import annotations
@@ -62,15 +59,15 @@ def window_anchors(symbols: np.ndarray, length: int, gram: int) -> tuple[np.ndar
     return hashes[at[first]].view(np.int64), at[first], first, last
 
 
-def merge_shards(anchor: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge suffixes of all shards: their order, and each one's common prefix with the one before.
+def sort_suffixes(anchor: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes, and each one's common prefix with the one before.
 
     ``suffixes`` holds a row of bytes for each suffix.  The prefix is -1 where
     another anchor begins.
     """
     n, width = suffixes.shape
     symbols = suffixes.view(">u8")
-    place = np.zeros(n, np.int64)  # where a suffix's block begins in the interleave
+    place = np.zeros(n, np.int64)  # where the block of suffixes that are equal so far begins
     columns = [anchor, *(symbols[:, k] for k in range(symbols.shape[1]))]
     for symbol in columns:
         open_ = np.flatnonzero(np.bincount(place, minlength=n)[place] > 1)
@@ -104,7 +101,7 @@ def repeated_windows(
         data = np.frombuffer(body, np.uint8)
         right[i, : len(data) - h] = data[h:]
         left[i, 1 : h + 1] = data[:h][::-1]
-    order, common = merge_shards(anchor, right)
+    order, common = sort_suffixes(anchor, right)
     rank = np.empty(n, np.int64)
     rank[order] = np.arange(n)
     repeated = np.zeros((n, left.shape[1]), bool)

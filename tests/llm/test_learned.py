@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from sylvan.llm.language import fit_languages, identify_language
+from sylvan.llm.language import Gains, fit_languages, identify_language
 from sylvan.llm.quality import MEASURES, choose_cutoffs, describe_texts, keep_by_risk, text_counts, upper_bound
 from sylvan.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from tests.llm.rows import documents, prose
@@ -62,16 +63,53 @@ def test_languages_of_unseen_texts(spark):
     known = [(prose(f"{k}{i}", 30, w), k) for k, w in words.items() for i in range(60)] + [(None, "en"), ("text", None)]
     model = fit_languages(spark.createDataFrame(known, "text string, lang string"))
     texts = [(i, prose(f"{i}", 5, w)) for i, w in enumerate(words.values())]
-    texts += [(3, "Wäldern"), (4, None), (5, "12 -- 3"), (6, ""), (7, prose(1, 50_000, words["fr"]))]
+    texts += [(3, "Wäldern"), (4, None), (5, "12 -- ½ ② Ⅷ"), (6, ""), (7, prose(1, 50_000, words["fr"]))]
     got = identify_language(documents(spark, texts, extra=("score",)), model).collect()
     assert [r["lang_pred"] for r in sorted(got)] == ["en", "de", "fr", "de", "und", "und", "und", "fr"]
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_gains_equal_those_counted_by_hand(spark):
+    """Made-up texts: every word and n-gram is counted in plain Python."""
+    texts = {"x": ["aba ab aba", "abc ab", "zz"], "y": ["ab bcd bcd", "éa éa q"]}
+    model = fit_languages(spark.createDataFrame([(t, k) for k, ts in texts.items() for t in ts], "text string, lang string"), longest=3)
+    assert model.languages == ["x", "y"]
+    words = {k: Counter(" ".join(ts).split()) for k, ts in texts.items()}
+    grams = {n: {k: Counter() for k in texts} for n in (1, 2, 3)}
+    for k, seen in words.items():
+        for w, times in seen.items():
+            for n in grams:
+                for j in range(len(w) + 3 - n):
+                    grams[n][k][f"<{w}>"[j : j + n]] += times
+
+    def gain(counts, name):
+        least = 0.1 / (max(sum(c.values()) for c in counts.values()) + 1)
+        return np.array([np.log(c[name] / sum(c.values()) + least) - np.log(least) for c in counts.values()])
+
+    def by_hand(word):
+        if sum(c[word] for c in words.values()) > 1:
+            return gain(words, word)
+        for n in (3, 2, 1):
+            own = [f"<{word}>"[j : j + n] for j in range(len(word) + 3 - n)]
+            known = [gain(grams[n], g) for g in own if any(c[g] for c in grams[n].values())]
+            if known:
+                return np.mean(known, axis=0)
+        return np.zeros(2)
+
+    asked = ["ab", "aba", "bcd", "éa", "abc", "zz", "q", "abcd", "bbb", "é", "ñ", "xyz"]
+    assert np.allclose(Gains(model).of(asked), [by_hand(w) for w in asked], atol=1e-5)
+
+
+def test_without_labelled_texts_no_language_is_known(spark):
+    model = fit_languages(spark.createDataFrame([(None, "en"), ("a", None)], "text string, lang string"))
+    assert [r["lang_pred"] for r in identify_language(documents(spark, [(1, "word")]), model).collect()] == ["und"]
+    assert identify_language(documents(spark, []), model).count() == 0
+
+
 def test_rare_languages_are_learned_from_a_large_table(spark):
     rare = "tréð og skógur með vex fjall".split()
     known = [(prose(i, 30), "en") for i in range(6000)] + [(prose(i, 12, rare), "is") for i in range(5)]
-    model = fit_languages(spark.createDataFrame(known, "text string, lang string"), max_docs=200, max_words=60)
+    model = fit_languages(spark.createDataFrame(known, "text string, lang string"), max_docs=200)
     texts = [(0, prose(-1, 12, rare)), (1, prose(-2, 12)), (2, prose(-3, 200))]
     assert [r["lang_pred"] for r in sorted(identify_language(documents(spark, texts), model).collect())] == ["is", "en", "en"]
 
