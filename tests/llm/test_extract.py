@@ -1,5 +1,7 @@
 """The article of hand-made pages."""
 
+import re
+
 import pytest
 
 from sylvan.llm.extract import extract_text, main_text
@@ -25,6 +27,35 @@ def test_article_of_a_page(name):
     assert main_text(PAGES[name]) == f"Head {BODY} Short. {MORE}"
 
 
+LINKED = "See <a href='/r'>the full report of the committee</a>"
+
+
+@pytest.mark.parametrize("part", [
+    f"<p>{LINKED}</p>", f"<section id='market-share'><p>{MORE}</p></section>", f"<div class='has-sidebar'><p>{MORE}</p></div>",
+    f"<div class='related'><p>{MORE} {MORE} {MORE} {MORE} {MORE} {MORE} {MORE} {MORE}</p></div>",
+])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_links_and_odd_names_stay_in_the_article(tag, part):
+    text = " ".join(re.sub("<[^>]+>", "", part).split())
+    assert main_text(f"<body>{MENU}<{tag}><h1>Head</h1><p>{BODY}</p>{part}<p>{MORE}</p></{tag}></body>") == f"Head {BODY} {text} {MORE}"
+
+
+def test_scores_alone_find_the_article():
+    """No telling tag or name: only the paths' text and punctuation set the article apart."""
+    page = (f"<div><div>Log in</div><div>Today 12 degrees</div></div><div><p>{BODY}</p><p>Short.</p><p>{MORE}</p></div>"
+            "<div><div>Imprint</div><div>All rights reserved</div></div>")
+    assert main_text(page) == f"{BODY} Short. {MORE}"
+
+
+def test_an_article_in_a_division_named_like_furniture():
+    assert main_text(f"<div class='widget-content'><p>{BODY}</p><p>{MORE}</p></div><div>Imprint</div>") == f"{BODY} {MORE}"
+
+
+@pytest.mark.parametrize("name", ["ad", "cookie-notice", "comments-list", "sidebar left", "siteFooter", "newsletter-box"])
+def test_furniture_beside_a_short_article_goes(name):
+    assert main_text(f"<body><div class='{name}'><p>{BODY} {MORE}</p></div><article><h1>Head</h1><p>Short.</p></article></body>") == "Head Short."
+
+
 LONG = " ".join([BODY, MORE] * 8)
 
 
