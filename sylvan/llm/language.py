@@ -97,12 +97,14 @@ class Gains:
 def _count_words(rows: DataFrame) -> DataFrame:
     """(lang, word, n) of ``rows`` (text, lang)."""
     def count(batches):
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, len(b), 1000)):
             by = defaultdict(Counter)
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 by[lang].update(WORD.findall(text.lower()))
             flat = [(lang, w, k) for lang, words in by.items() for w, k in words.items()]
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(flat, columns=["lang", "word", "n"]).astype({"n": "int64"}), preserve_index=False)
+            langs, words, counts = zip(*flat) if flat else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(counts, pa.int64())], ["lang", "word", "n"])
 
     return rows.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
@@ -142,7 +144,7 @@ def fit_languages(labelled: DataFrame, max_docs: int = 20_000, least_seen: int =
     return LanguageModel([r["lang"] for r in totals], f"{folder}/gains", longest)
 
 
-def identify_language(documents: DataFrame, model: LanguageModel, text: str = "text", max_cached: int = 2_000_000) -> DataFrame:
+def identify_language(documents: DataFrame, model: LanguageModel, text: str = "text", max_cached: int = 1_000_000) -> DataFrame:
     """``documents`` with lang_pred and score, its probability among the learned languages.
 
     Whole texts are read.  A null text, or one without a letter, is ``und``
@@ -155,22 +157,23 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
         index: dict[str, int] = {}
         table = np.zeros((0, gains.width))
         for texts in batches:
-            if table.size > max_cached:
-                index, table = {}, table[:0]
-            found = [WORD.findall(t.lower()) if t else [] for t in texts]
-            new = list(set().union(*found) - index.keys())
-            index.update(zip(new, range(len(index), len(index) + len(new))))
-            table = np.concatenate([table, gains.of(new)])
             names, scores = [], []
-            for words in found:
-                if not words or not model.languages:
-                    names.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                total = table[np.fromiter(map(index.__getitem__, words), np.int64, len(words))].sum(axis=0)
-                best = int(total.argmax())
-                names.append(model.languages[best])
-                scores.append(float(1 / np.exp(total - total[best]).sum()))
+            for few in (texts[i : i + 200] for i in range(0, len(texts), 200)):  # the words of a whole batch take much memory
+                if table.size > max_cached:
+                    index, table = {}, table[:0]
+                found = [WORD.findall(t.lower()) if t else [] for t in few]
+                new = list(set().union(*found) - index.keys())
+                index.update(zip(new, range(len(index), len(index) + len(new))))
+                table = np.concatenate([table, gains.of(new)])
+                for words in found:
+                    if not words or not model.languages:
+                        names.append(UNKNOWN)
+                        scores.append(0.0)
+                        continue
+                    total = table[np.fromiter(map(index.__getitem__, words), np.int64, len(words))].sum(axis=0)
+                    best = int(total.argmax())
+                    names.append(model.languages[best])
+                    scores.append(float(1 / np.exp(total - total[best]).sum()))
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
     columns = [documents[c] for c in documents.columns if c not in ("lang_pred", "score")]

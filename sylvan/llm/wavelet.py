@@ -18,7 +18,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -201,17 +201,20 @@ class PieceEncoder:
     it, one that starts with a space for the rest of the key as it is.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most_pieces: int = 300_000):
+    def __init__(self, tokenizer: Tokenizer, most_pieces: int = 150_000):
         self.tokenizer, self.most = tokenizer, most_pieces
         self.spaced = np.zeros(tokenizer.get_vocab_size(), bool)  # ids that start with a space
         self.spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
-        self._forget()
-
-    def _forget(self):
         self.rows: dict[str, int] = {}
         self.begins = self.ends = np.zeros(0, np.int64)  # each piece's part of ids
         self.ids = np.zeros(0, np.uint32)
 
+    def _forget(self, kept: int):
+        """Keep only the pieces that came first, as frequent ones do."""
+        self.rows = dict(islice(self.rows.items(), kept))
+        self.begins, self.ends = self.begins[:kept].copy(), self.ends[:kept].copy()
+        self.ids = self.ids[: self.ends.max(initial=0)].copy()
+
     def _rows(self, text: str, new: list[str], anywhere: bool = True) -> list[int]:
         """The row of each piece of ``text``; keys without one get it here and are added to ``new``."""
         if anywhere:
@@ -251,7 +254,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of each text's ids."""
         if len(self.rows) > self.most:
-            self._forget()
+            self._forget(self.most // 3)
         new: list[str] = []
         found = [self._rows(t, new) for t in texts]
         for i in range(0, len(new), 10_000):  # the tokenizer's own results take far more memory than the ids
@@ -265,7 +268,7 @@ class PieceEncoder:
 
 
 def write_token_shards(
-    documents: DataFrame, folder: str, tokenizer: str, end_id: int = 0, shard_tokens: int = 1 << 22
+    documents: DataFrame, folder: str, tokenizer: str, end_id: int = 0, shard_tokens: int = 1 << 21
 ) -> DataFrame:
     """Write the ids of every text, each followed by ``end_id``, to shards under ``folder``.
 
@@ -306,7 +309,7 @@ def write_token_shards(
             return pa.RecordBatch.from_pylist([row])
 
         for batch in batches:
-            for few in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
+            for few in (batch.slice(i, 300) for i in range(0, len(batch), 300)):
                 found, counts = encoder.encode(few.column(1).to_pylist())
                 for doc_id, count, end in zip(few.column(0).to_pylist(), counts.tolist(), np.cumsum(counts).tolist()):
                     doc_ids.append(doc_id)
