@@ -12,13 +12,12 @@ plane its bits, padded to blocks of 512, and the ones before each block.
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,6 @@ MAGIC = b"WVM1"
 BLOCK = 512
 WORDS = BLOCK // 64
 SHARDS = "shard string, part long, number long, n_documents long, n_tokens long, bytes long"
-CUT = re.compile(r"(?<=\S)(?= \S)")
 SPACE = "Ġ"  # how byte-level vocabularies write a space
 
 
@@ -193,78 +191,121 @@ class Shard:
 
 
 class PieceEncoder:
-    """Ids of texts, encoding every distinct piece between single spaces once.
+    """Ids of texts, encoding every distinct piece that starts at a space once.
 
-    A byte-level tokenizer never joins what lies on both sides of a space between
-    two visible characters; the space starts the next piece.  Elsewhere texts
-    aren't cut.  A key without a space stands for the piece with a space before
-    it, one that starts with a space for the rest of the key as it is.
+    A byte-level tokenizer never joins a visible character with the white space
+    behind it, so a text can be cut there.  Pieces are told apart by a hash of
+    64 bits, one random number for each byte and place; those of over
+    ``LONGEST`` bytes are encoded each time.  Up to about ``most_pieces`` are
+    remembered; then those that came only once are forgotten.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most_pieces: int = 150_000):
+    LONGEST = 64
+    STEP = 1 << 19  # bytes of text cut at once
+
+    def __init__(self, tokenizer: Tokenizer, most_pieces: int = 1_000_000):
         self.tokenizer, self.most = tokenizer, most_pieces
         self.spaced = np.zeros(tokenizer.get_vocab_size(), bool)  # ids that start with a space
         self.spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
-        self.rows: dict[str, int] = {}
-        self.begins = self.ends = np.zeros(0, np.int64)  # each piece's part of ids
+        self.codes = np.random.default_rng(11).integers(0, 1 << 63, self.LONGEST * 256, dtype=np.uint64) * np.uint64(2)
+        self.keys = np.zeros(0, np.uint64)  # in order
+        self.begins = np.zeros(0, np.int64)  # where each key's ids begin
+        self.sizes = np.zeros(0, np.int32)
+        self.again = np.zeros(0, bool)
         self.ids = np.zeros(0, np.uint32)
 
-    def _forget(self, kept: int):
-        """Keep only the pieces that came first, as frequent ones do."""
-        self.rows = dict(islice(self.rows.items(), kept))
-        self.begins, self.ends = self.begins[:kept].copy(), self.ends[:kept].copy()
-        self.ids = self.ids[: self.ends.max(initial=0)].copy()
-
-    def _rows(self, text: str, new: list[str], anywhere: bool = True) -> list[int]:
-        """The row of each piece of ``text``; keys without one get it here and are added to ``new``."""
-        if anywhere:
-            keys = text.split(" ")
-            keys[0] = " " + keys[0]
-        else:
-            keys = [" " + piece for piece in CUT.split(text)]
-        rows = list(map(self.rows.get, keys))
-        if None in rows:
-            unknown = [i for i, row in enumerate(rows) if row is None]
-            if anywhere and any(not k or k[-1].isspace() or k[0].isspace() and k is not keys[0] for k in (keys[i] for i in unknown)):
-                return self._rows(text, new, anywhere=False)
-            for i in unknown:
-                rows[i] = self.rows.setdefault(keys[i], len(self.rows))
-                if rows[i] == len(self.begins) + len(new):
-                    new.append(keys[i])
-        return rows
-
-    def _learn(self, new: list[str]):
-        # Pieces with a space in front are encoded joined, which is faster; each one's first id starts with the space.
-        plain = np.fromiter((k[:1] != " " for k in new), bool, len(new))
-        spaced = [k for k in new if k[:1] != " "]
-        joined = [" " + " ".join(spaced[i : i + 100]) for i in range(0, len(spaced), 100)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(joined + [k[1:] for k in new if k[:1] == " "], add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(found), np.uint32)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        in_joined = int(sizes[: len(joined)].sum())
-        begins, ends = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
+    def _learn(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``pieces`` in one array, and the number of each one's ids."""
+        # Pieces with one space, at their start, are encoded joined, which is faster; only their first ids start with a space.
+        plain = np.fromiter((p[:1] == b" " and p.count(b" ") == 1 for p in pieces), bool, len(pieces))
+        texts = [p.decode("utf-8", "surrogatepass") for p in pieces]
+        spaced = [t for t, joins in zip(texts, plain) if joins]
+        joined = ["".join(spaced[i : i + 100]) for i in range(0, len(spaced), 100)]
+        single = [t for t, joins in zip(texts, plain) if not joins]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(joined + single, add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
+        in_joined = int(counts[: len(joined)].sum())
+        begins, sizes = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
         begins[plain] = np.flatnonzero(self.spaced[ids[:in_joined]])
-        ends[plain] = np.append(begins[plain][1:], in_joined)[: len(spaced)]
-        ends[~plain] = in_joined + np.cumsum(sizes[len(joined) :])
-        begins[~plain] = ends[~plain] - sizes[len(joined) :]
-        self.begins = np.concatenate([self.begins, begins + len(self.ids)])
-        self.ends = np.concatenate([self.ends, ends + len(self.ids)])
-        self.ids = np.concatenate([self.ids, ids])
+        sizes[plain] = np.diff(begins[plain], append=in_joined)
+        sizes[~plain] = counts[len(joined) :]
+        begins[~plain] = in_joined + np.cumsum(counts[len(joined) :]) - counts[len(joined) :]
+        return ids[_spans(begins, sizes)], sizes
+
+    def _keep(self, chosen: np.ndarray):
+        """Forget all pieces but the ``chosen`` ones."""
+        self.ids = self.ids[_spans(self.begins[chosen], self.sizes[chosen])]
+        self.keys, self.sizes = self.keys[chosen], self.sizes[chosen]
+        self.begins, self.again = np.cumsum(self.sizes, dtype=np.int64) - self.sizes, np.zeros(len(self.keys), bool)
+
+    def _remember(self, keys: np.ndarray, pieces: list[bytes]):
+        """Add ``pieces``, whose ``keys`` ascend and aren't known."""
+        ids, sizes = zip(*(self._learn(pieces[i : i + 10_000]) for i in range(0, len(pieces), 10_000)))  # the tokenizer's own results take much memory
+        sizes = np.concatenate(sizes)
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.again = np.insert(self.keys, at, keys), np.insert(self.again, at, False)
+        self.begins, self.sizes = np.insert(self.begins, at, begins), np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate([self.ids, *ids])
+
+    def _encode(self, data: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of UTF-8 ``data`` and the number of ids from each of ``firsts``, where its texts begin, to the next."""
+        cut = np.zeros(len(data), bool)
+        before = data[:-1]
+        seen = (before > 32) & (before != 127)
+        # White space outside ASCII is c2 85, c2 a0 or three bytes from e1, e2 or e3 on; no cut follows any such character.
+        seen[1:] &= (data[:-2] != 0xC2) | (before[1:] > 0xA0)
+        seen[2:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+        cut[1:] = (data[1:] == 32) & seen
+        cut[firsts] = True
+        starts = np.flatnonzero(cut)
+        lengths = np.diff(starts, append=len(data))
+
+        place = np.arange(len(data)) - np.repeat(starts, lengths)
+        keys = np.add.reduceat(self.codes[np.minimum(place, self.LONGEST - 1) * 256 + data], starts) + lengths.astype(np.uint64)
+        long = np.flatnonzero(lengths > self.LONGEST)
+        short = np.flatnonzero(lengths <= self.LONGEST)
+        piece = lambda i: data[starts[i] : starts[i] + lengths[i]].tobytes()
+
+        different, example, which = np.unique(keys[short], return_index=True, return_inverse=True)
+        at = np.searchsorted(self.keys, different)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == different[known]
+        self.again[at[known]] = True
+        if not known.all():
+            self._remember(different[~known], [piece(i) for i in short[example[~known]].tolist()])
+        at = np.searchsorted(self.keys, different)
+        begins, sizes, ids = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64), self.ids
+        begins[short], sizes[short] = self.begins[at][which], self.sizes[at][which]
+        if len(long):
+            found, sizes[long] = self._learn([piece(i) for i in long.tolist()])
+            begins[long] = len(ids) + np.cumsum(sizes[long]) - sizes[long]
+            ids = np.concatenate([ids, found])
+        if len(self.keys) > self.most:
+            self._keep(self.again)
+        return ids[_spans(begins, sizes)], np.add.reduceat(sizes, np.searchsorted(starts, firsts))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of each text's ids."""
-        if len(self.rows) > self.most:
-            self._forget(self.most // 3)
-        new: list[str] = []
-        found = [self._rows(t, new) for t in texts]
-        for i in range(0, len(new), 10_000):  # the tokenizer's own results take far more memory than the ids
-            self._learn(new[i : i + 10_000])
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        rows = np.fromiter(chain.from_iterable(found), np.int64, int(counts.sum()))
-        sizes = self.ends[rows] - self.begins[rows]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        places = np.arange(ends[-1]) + np.repeat(self.begins[rows] - ends[:-1], sizes)
-        return self.ids[places], np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
+        counts, found, waiting, size = np.zeros(len(texts), np.int64), [], [], 0
+        for i, text in enumerate(texts):
+            if text:
+                waiting.append((i, text.encode("utf-8", "surrogatepass")))
+                size += len(waiting[-1][1])
+            if waiting and (size >= self.STEP or i == len(texts) - 1):
+                rows, parts = zip(*waiting)
+                firsts = np.cumsum([0, *map(len, parts[:-1])])
+                ids, counts[list(rows)] = self._encode(np.frombuffer(b"".join(parts), np.uint8), firsts)
+                found.append(ids)
+                waiting, size = [], 0
+        return np.concatenate([np.zeros(0, np.uint32), *found]), counts
+
+
+def _spans(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places from each begin on, ``sizes`` of them, one span after the other."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)
 
 
 def write_token_shards(
