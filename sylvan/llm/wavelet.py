@@ -12,6 +12,7 @@ plane its bits, padded to blocks of 512, and the ones before each block.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -201,7 +202,7 @@ class PieceEncoder:
     """
 
     LONGEST = 64
-    STEP = 1 << 19  # bytes of text cut at once
+    STEP = 1 << 17  # bytes of text cut at once
 
     def __init__(self, tokenizer: Tokenizer, most_pieces: int = 1_000_000):
         self.tokenizer, self.most = tokenizer, most_pieces
@@ -329,6 +330,7 @@ def write_token_shards(
     order = [F.asc_nulls_first("doc_id"), F.xxhash64("text").asc()]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and every further thread keeps memory
         encoder = PieceEncoder(Tokenizer.from_str(described))
         store, root = fs.FileSystem.from_uri(folder)
         part, number = TaskContext.get().partitionId(), 0
