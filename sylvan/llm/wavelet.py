@@ -364,7 +364,8 @@ def write_token_shards(
         if doc_ids:
             yield close()
 
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, SHARDS)
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # given, so that small parts aren't put together
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(write, SHARDS)
 
 
 def _open(shard: str) -> Shard:
