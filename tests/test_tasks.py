@@ -38,3 +38,9 @@ def test_trees_get_more_tasks_with_more_rows(few_rows_a_task, raw_trees):
 
 def test_top_fraction_has_more_tasks_with_more_rows(spark, few_rows_a_task, sf0001):
     assert task_count(trees.top_fraction_mean(spark, sf0001)) > 8
+
+
+def test_classes_are_counted_where_the_trees_are(few_rows_a_task, raw_trees):
+    summary = tl.height_class_summary(tl.assign_species_group(raw_trees))
+    assert plan(summary).count("Exchange hashpartitioning") == 1
+    assert task_count(summary) > 30
