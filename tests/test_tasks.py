@@ -44,3 +44,10 @@ def test_classes_are_counted_where_the_trees_are(few_rows_a_task, raw_trees):
     summary = tl.height_class_summary(tl.assign_species_group(raw_trees))
     assert plan(summary).count("Exchange hashpartitioning") == 1
     assert task_count(summary) > 30
+
+
+@pytest.mark.parametrize("job", [treelists.live_stem_density, treelists.choose_treelist])
+def test_each_tree_list_moves_once(spark, sf0001, few_rows_a_task, job):
+    out = job(spark, sf0001)
+    assert plan(out).count("Exchange hashpartitioning") == 2
+    assert task_count(out) > 8
