@@ -51,3 +51,8 @@ def test_each_tree_list_moves_once(spark, sf0001, few_rows_a_task, job):
     out = job(spark, sf0001)
     assert plan(out).count("Exchange hashpartitioning") == 2
     assert task_count(out) > 8
+
+
+def test_stems_are_reconciled_in_as_many_tasks(spark, sf0001, few_rows_a_task):
+    assert "Exchange hashpartitioning(HEXID#" in plan(treelists.reconcile_stems(spark, sf0001))
+    assert plan(treelists.reconcile_stems(spark, sf0001)).count("REPARTITION_BY_NUM") == 2
