@@ -56,3 +56,16 @@ def test_each_tree_list_moves_once(spark, sf0001, few_rows_a_task, job):
 def test_stems_are_reconciled_in_as_many_tasks(spark, sf0001, few_rows_a_task):
     assert "Exchange hashpartitioning(HEXID#" in plan(treelists.reconcile_stems(spark, sf0001))
     assert plan(treelists.reconcile_stems(spark, sf0001)).count("REPARTITION_BY_NUM") == 2
+
+
+def test_stored_rows_stay_with_their_hex(spark, raw_trees):
+    stored = tables.stored_by_hex(raw_trees, "trees", 8)
+    assert "Exchange" not in plan(stored.groupBy("HEXID").count())
+    assert sorted(stored.collect()) == sorted(raw_trees.collect())
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("sylvan_")]
+
+
+
+@pytest.mark.parametrize("job", [inventory.reconcile_treelists])
+def test_finished_inventory_reads_no_tree_again(spark, sf0001, job):
+    assert "tree_records" not in plan(job(spark, sf0001))
