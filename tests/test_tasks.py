@@ -66,6 +66,6 @@ def test_stored_rows_stay_with_their_hex(spark, raw_trees):
 
 
 
-@pytest.mark.parametrize("job", [inventory.reconcile_treelists, export.summarize_units])
+@pytest.mark.parametrize("job", [inventory.reconcile_treelists, export.summarize_units, export.hex_inventory_export])
 def test_finished_inventory_reads_no_tree_again(spark, sf0001, job):
     assert "tree_records" not in plan(job(spark, sf0001))
