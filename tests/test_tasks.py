@@ -65,7 +65,19 @@ def test_stored_rows_stay_with_their_hex(spark, raw_trees):
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("sylvan_")]
 
 
+def test_cells_get_more_tasks_with_more_rows(spark, few_rows_a_task):
+    cells = spark.range(900).selectExpr("CAST(id % 30 AS INT) AS px", "CAST(id DIV 30 AS INT) AS py", "5.0D AS height")
+    corners = ", ".join(f"named_struct('x', {x}D, 'y', {y}D)" for x, y in ((0, 0), (30, 0), (30, 30), (0, 30), (0, 0)))
+    hexes = spark.range(1).selectExpr("'h' AS HEXID", f"array(array({corners})) AS rings")
+    assigned = sp.assign_cells(cells, hexes)
+    assert assigned.count() == 900
+    assert task_count(assigned) > 8
+
 
 @pytest.mark.parametrize("job", [inventory.reconcile_treelists, export.summarize_units, export.hex_inventory_export])
 def test_finished_inventory_reads_no_tree_again(spark, sf0001, job):
     assert "tree_records" not in plan(job(spark, sf0001))
+
+
+def test_final_edits_read_no_tree_again(spark, sf0001):
+    assert "tree_records" not in plan(spatial.final_hex_edits(spark, sf0001))
