@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sylvan.llm.wavelet import PieceEncoder, Shard, WaveletMatrix, find_token, read_token_shards, write_token_shards
+from sylvan.llm.wavelet import (
+    PieceEncoder, Shard, WaveletMatrix, find_token, read_token_shards, shared_encoder, write_token_shards)
 from tests.llm.rows import documents
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -50,6 +51,24 @@ def test_pieces_encode_like_whole_texts():
         assert [t for w in want[i : i + 700] for t in w] == ids.tolist()
 
 
+def test_words_are_encoded_once_whatever_mark_follows():
+    pick = random.Random(5)
+    signs = [" pine", " Épicéa", "é", "×", "÷", "z", "Z", "ʼ", "9", "'s", "'", ".", "###", "_", "|>", "<|endoftext|>", "…", "\n", " "]
+    texts = ["".join(pick.choice(signs) for _ in range(pick.randint(0, 14))) for _ in range(3000)]
+    tokenizer = Tokenizer.from_file(PATH)
+    ids, _ = PieceEncoder(tokenizer).encode(texts)
+    assert ids.tolist() == [t for e in tokenizer.encode_batch(texts, add_special_tokens=False) for t in e.ids]
+    encoder = PieceEncoder(tokenizer)
+    encoder.encode([f" {word}{mark}" for word in ("pine", "forêt", "épicéa") for mark in (".", ",", "###", "!", "")])
+    assert len(encoder.keys) == 3 + 4
+
+
+def test_tasks_of_a_process_share_their_pieces():
+    described = Tokenizer.from_file(PATH).to_str()
+    shared_encoder(described).encode([" larch"])
+    assert len(shared_encoder(described).keys) >= 1
+
+
 def test_shards_return_every_document(spark, tmp_path):
     texts = [(9, "a stand of pine"), (-3, None), (4, ""), (4, "pine " * 400), (None, "no id"), (7, "!"), (8, "!")]
     rows = documents(spark, texts, extra=("start", "n_tokens", "part")).repartition(3)
