@@ -58,6 +58,16 @@ def test_stems_are_reconciled_in_as_many_tasks(spark, sf0001, few_rows_a_task):
     assert plan(treelists.reconcile_stems(spark, sf0001)).count("REPARTITION_BY_NUM") == 2
 
 
+@pytest.mark.parametrize("job", [treelists.reconcile_stems, treelists.rescale_diameters, treelists.group_lorey_height])
+def test_measures_join_lists_where_they_lie(spark, sf0001, few_rows_a_task, job):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert plan(job(spark, sf0001)).count("Exchange hashpartitioning") == 3  # trees, listed trees and metrics
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_stored_rows_stay_with_their_hex(spark, raw_trees):
     stored = tables.stored_by_hex(raw_trees, "trees", 8)
     assert "Exchange" not in plan(stored.groupBy("HEXID").count())
