@@ -36,6 +36,18 @@ def test_trees_get_more_tasks_with_more_rows(few_rows_a_task, raw_trees):
     assert task_count(tables.clean_trees(raw_trees)) > 30
 
 
+def test_copies_of_trees_are_dropped_without_a_sort(raw_trees):
+    unique = tables.unique_trees(raw_trees.union(raw_trees))
+    assert unique.count() == 1000
+    assert "Sort" not in plan(unique)
+
+
+def test_reconciliation_reads_the_stored_trees(spark, sf0001, few_rows_a_task):
+    observed = inventory.reconcile_tables(spark, sf0001)["observed"]
+    assert "tree_records" not in plan(observed)
+    assert task_count(observed) > 8
+
+
 def test_top_fraction_has_more_tasks_with_more_rows(spark, few_rows_a_task, sf0001):
     assert task_count(trees.top_fraction_mean(spark, sf0001)) > 8
 
