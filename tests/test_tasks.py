@@ -101,5 +101,9 @@ def test_finished_inventory_reads_no_tree_again(spark, sf0001, job):
     assert "tree_records" not in plan(job(spark, sf0001))
 
 
+def test_hexes_meet_zones_in_more_tasks_than_files(spark, sf0001, few_rows_a_task):
+    assert "REPARTITION_BY_NUM" in plan(spatial.unit_hexes(spark, sf0001))
+
+
 def test_final_edits_read_no_tree_again(spark, sf0001):
     assert "tree_records" not in plan(spatial.final_hex_edits(spark, sf0001))
