@@ -55,6 +55,11 @@ def test_repeated_passages_of_over_50_words_are_cut(spark):
     assert got == {0: ["start0", "end0"], 1: ["start1", "end1"], 2: texts[2][1].split(), 3: texts[3][1].split()}
 
 
+def test_each_text_is_cut_once(spark):
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, [(1, "a b c")]), "")
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_run_equals_the_stages(spark, tmp_path):
     spark.createDataFrame([(1, "a b c", "en", "s", 5)], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
