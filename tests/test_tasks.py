@@ -3,6 +3,8 @@ and moves the rows once."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +109,9 @@ def test_hexes_meet_zones_in_more_tasks_than_files(spark, sf0001, few_rows_a_tas
 
 def test_final_edits_read_no_tree_again(spark, sf0001):
     assert "tree_records" not in plan(spatial.final_hex_edits(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [spatial.hex_crown_closure, spatial.final_hex_edits])
+def test_hex_layer_is_not_broadcast(spark, sf0001, job):
+    small = re.findall(r"BroadcastExchange.*\n.*Filter.*\n.*FileScan.*", plan(job(spark, sf0001)))
+    assert not [scan for scan in small if "HEXID" in scan]
