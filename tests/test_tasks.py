@@ -115,3 +115,10 @@ def test_final_edits_read_no_tree_again(spark, sf0001):
 def test_hex_layer_is_not_broadcast(spark, sf0001, job):
     small = re.findall(r"BroadcastExchange.*\n.*Filter.*\n.*FileScan.*", plan(job(spark, sf0001)))
     assert not [scan for scan in small if "HEXID" in scan]
+
+
+def test_cells_move_with_used_columns_only(spark, sf0001):
+    raster = plan(spatial.rasterize_top_height(spark, sf0001))
+    assert "px:bigint" in raster and "height:float" not in raster
+    moved = plan(spatial.hex_crown_closure(spark, sf0001)).partition("REPARTITION_BY_NUM")[2]
+    assert " AS " not in moved.partition("FileScan parquet [px#")[0]  # nothing is worked out before cells move
